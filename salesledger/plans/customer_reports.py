@@ -283,3 +283,10 @@ def province_tax_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("resident_customers", F.lit(0)).cast("long").alias("resident_customers"),
         )
     )
+
+
+def approx_customer_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of lifetime spend per country of residence."""
+    from salesledger.operators.sketches import spend_quantiles
+
+    return spend_quantiles(profile(Tables(spark, tables_dir), "I"))

@@ -15,11 +15,6 @@ def current_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return od.current_orders(Tables(spark, tables_dir).salesorderheader)
 
 
-def invalid_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order rows failing validation, each with the first rule it breaks."""
-    return od.invalid_orders(Tables(spark, tables_dir).salesorderheader)
-
-
 def order_status_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders and their value per order month and status."""
     current = od.current_orders(Tables(spark, tables_dir).salesorderheader)
@@ -143,3 +138,19 @@ def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("total_amount") != 0, F.col("top_amount").cast("double") / F.col("total_amount").cast("double")
         ).alias("top_share"),
     )
+
+
+def approx_heavy_customers(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Customers who each account for at least ``share`` of all order rows."""
+    from salesledger.operators.sketches import heavy_keys
+
+    return heavy_keys(Tables(spark, tables_dir).salesorderheader, "customer_id", share)
+
+
+def sample_orders_by_territory(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7
+) -> DataFrame:
+    """A seeded one-percent sample of order rows, kept independently within every territory."""
+    from salesledger.operators.sketches import stratified_sample
+
+    return stratified_sample(Tables(spark, tables_dir).salesorderheader, fraction, seed)
