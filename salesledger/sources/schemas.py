@@ -6,7 +6,46 @@ Timestamps carry no time zone (``timestamp_ntz``) and money is
 ``decimal(19,4)``; tax rates are percentages as ``decimal(10,4)``.
 """
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+# Type names as they appear in the column lists below.
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "decimal(10,4)": DecimalType(10, 4),
+    "decimal(19,4)": DecimalType(19, 4),
+    "decimal(38,3)": DecimalType(38, 3),
+    "decimal(38,4)": DecimalType(38, 4),
+}
+
+
+def schema_of(columns: str) -> StructType:
+    """A schema from ``"name type, name type, ..."`` using the types above; all fields nullable.
+
+    It needs no Spark session, so schemas can be module constants.
+    """
+    fields = []
+    for item in re.split(r",(?![^()]*\))", columns):
+        name, dtype = item.strip().split(" ", 1)
+        fields.append(StructField(name, _TYPES[dtype.strip()], True))
+    return StructType(fields)
 
 _DDL = {
     "countryregion": "country_region_code string, name string, modified_date timestamp_ntz",
@@ -48,7 +87,7 @@ _DDL = {
     ),
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+SCHEMAS: dict[str, StructType] = {name: schema_of(ddl) for name, ddl in _DDL.items()}
 
 TABLE_NAMES: tuple[str, ...] = tuple(_DDL)
 

@@ -19,7 +19,7 @@ from salesledger.operators import orders as od
 from salesledger.operators import sales as sa
 from salesledger.plans import jobs
 from salesledger.sources import SCHEMAS
-from salesledger.sources.schemas import ORDER_COLUMNS
+from salesledger.sources.schemas import ORDER_COLUMNS, schema_of
 from salesledger.sources.storage import ensure_checkpoint_dir
 from salesledger.sources.writes import overwrite_partitions, read_or_empty, upsert_by_key
 
@@ -96,7 +96,7 @@ def maintain_current_orders(
     )
 
 
-CUSTOMER_STATS_SCHEMA = StructType.fromDDL(
+CUSTOMER_STATS_SCHEMA = schema_of(
     "customer_id bigint, number_orders bigint, total_amount decimal(38,3), date_last_order timestamp_ntz, "
     "customer_bucket int"
 )
@@ -141,7 +141,7 @@ def maintain_customer_order_stats(
     )
 
 
-DAILY_SCHEMA = StructType.fromDDL(
+DAILY_SCHEMA = schema_of(
     "order_day date, territory_id bigint, order_rows bigint, total_due_sum decimal(38,4), order_month string"
 )
 
@@ -221,10 +221,10 @@ CONTRIBUTION_SCHEMA = StructType(
         StructField("batch_id", LongType()),
     ]
 )
-AMOUNT_SCHEMA = StructType.fromDDL(
+AMOUNT_SCHEMA = schema_of(
     "country_region_code string, region string, amount decimal(38,4), order_month string, batch_id bigint"
 )
-MONTHLY_SCHEMA = StructType.fromDDL(
+MONTHLY_SCHEMA = schema_of(
     "country_region_code string, region string, number_orders bigint, number_customers bigint, "
     "number_salespersons bigint, total_amount bigint, order_month string"
 )
