@@ -196,14 +196,19 @@ def monthly_sales_current_orders(spark: SparkSession, tables_dir: str) -> DataFr
     return regional_monthly(current_orders(t.salesorderheader), t.salesterritory)
 
 
-def approx_monthly_distinct_customers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per month and region, by HyperLogLog++.
-
-    One sketch per group replaces the exact count's shuffle of every
-    (group, customer) pair; ``rsd`` is the sketch's relative standard deviation.
+def approx_monthly_distinct_customers(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct ordering customers per month and region, by an HLL sketch.
+
+    One mergeable sketch per group replaces the exact count's shuffle of every
+    (group, customer) pair: each task builds partial sketches and only those
+    cross the network. The DataSketches HLL keeps an exact coupon list while a
+    group is small, so small groups come out exact; ``lg_config_k`` = 14 gives
+    a relative standard error of about 0.8% once the group is large.
     """
     t = Tables(spark, tables_dir)
     rows = sa.orders_in_territories(t.salesorderheader, t.salesterritory)
     return rows.groupBy(C.month_label("order_date").alias("order_month"), *sa.REGION_KEYS).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)), F.lit(0))
+        .cast("double")
+        .alias("approx_customers")
     )
