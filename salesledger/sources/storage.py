@@ -31,7 +31,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    folder = output_root(spark) + "/_checkpoints"
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    folder = named or output_root(spark) + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
 
