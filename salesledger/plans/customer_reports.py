@@ -36,6 +36,24 @@ def profile_with_status(t: Tables, customer_type: str | None = "I", days: int =
     return cu.activity_status(profile(t, customer_type), cu.activity_cutoff(t.salesorderheader, days))
 
 
+def profiled_customer_ids(t: Tables, customer_type: str | None = "I") -> DataFrame:
+    """Ids of the customers the profile can describe, before any order figures are attached.
+
+    These are the customers of the type with an individual row, a contact and
+    a resolvable current address; the streaming status job reports on them.
+    """
+    accounts = t.customer_account
+    if customer_type is not None:
+        accounts = accounts.where(F.col("customer_type") == customer_type)
+    return (
+        t.individual.select("customer_id", "contact_id")
+        .join(t.contact.select("contact_id"), "contact_id", "left_semi")
+        .join(accounts.select("customer_id"), "customer_id", "left_semi")
+        .join(_address(t).select("customer_id"), "customer_id", "left_semi")
+        .select("customer_id")
+    )
+
+
 def current_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's current postal address with province and country names."""
     return _address(Tables(spark, tables_dir)).select(
