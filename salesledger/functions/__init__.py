@@ -5,6 +5,8 @@ from salesledger.functions.columns import (
     address_street,
     days_before,
     full_name,
+    month_key,
+    month_key_label,
     month_label,
     padded,
     rounded_ratio,
@@ -17,6 +19,8 @@ __all__ = [
     "address_street",
     "days_before",
     "full_name",
+    "month_key",
+    "month_key_label",
     "month_label",
     "padded",
     "rounded_ratio",

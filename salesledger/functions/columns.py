@@ -21,6 +21,24 @@ def month_label(ts: ColumnOrName) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+def month_key(ts: ColumnOrName) -> Column:
+    """Calendar month of a timestamp as the integer ``yyyy * 100 + MM``; NULL stays NULL.
+
+    Grouping on this integer is cheaper than on the text label; turn it into
+    the label with :func:`month_key_label` once per group.
+    """
+    ts = _col(ts)
+    return F.year(ts) * 100 + F.month(ts)
+
+
+def month_key_label(key: ColumnOrName) -> Column:
+    """The ``yyyy-MM`` label of a :func:`month_key` value, equal to :func:`month_label`."""
+    key = _col(key)
+    return F.concat(
+        F.lpad((key / 100).cast("int").cast("string"), 4, "0"), F.lit("-"), F.lpad((key % 100).cast("string"), 2, "0")
+    )
+
+
 def days_before(ts: ColumnOrName, days: int) -> Column:
     """``ts`` minus exactly ``days`` times 24 hours, keeping the time of day."""
     return _col(ts) - F.make_dt_interval(F.lit(days))

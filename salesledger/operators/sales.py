@@ -52,10 +52,15 @@ def monthly_rollup(
             "number_customers": "customer_id",
             "number_salespersons": "sales_person_id",
         }
-    month = C.month_label("order_date") if month is None else month
     aggs = [F.count_distinct(col).alias(name) for name, col in distinct_counts.items()]
     aggs.append(C.whole_amount(F.sum(amount)).alias("total_amount"))
-    return orders.groupBy(month.alias("order_month"), *keys).agg(*aggs)
+    if month is not None:
+        return orders.groupBy(month.alias("order_month"), *keys).agg(*aggs)
+    # Group on the integer month and format the label once per group.
+    rolled = orders.groupBy(C.month_key("order_date").alias("_month"), *keys).agg(*aggs)
+    return rolled.select(
+        C.month_key_label("_month").alias("order_month"), *keys, *distinct_counts, "total_amount"
+    )
 
 
 def running_total(
