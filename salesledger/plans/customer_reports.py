@@ -11,6 +11,7 @@ from salesledger.functions import columns as C
 from salesledger.operators import customers as cu
 from salesledger.operators.dimensions import broadcast_if_small
 from salesledger.sources import Tables
+from salesledger.sources.storage import ensure_checkpoint_dir
 
 HIGH_VALUE_COUNTRIES: tuple[str, ...] = ("Canada", "United States", "Mexico")
 
@@ -308,3 +309,121 @@ def approx_customer_spend_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     from salesledger.operators.sketches import spend_quantiles
 
     return spend_quantiles(profile(Tables(spark, tables_dir), "I"))
+
+
+def activity_status_transitions_monthly(
+    spark: SparkSession, tables_dir: str, days: int = 365, customer_type: str = "I"
+) -> DataFrame:
+    """Per order month: known, active and inactive customers, and who is new, lapsed or reactivated.
+
+    Each calendar month with dated orders is a snapshot whose as-of date is
+    the latest order date up to the month's end (over every order row, as in
+    the other reports).  A profiled customer is known from their first dated
+    order; they are Active while their last order lies on or after the as-of
+    date minus ``days`` days.  The month a customer lapses, becomes new or
+    comes back is the event; the snapshot counts are running sums of events.
+
+    No customer-by-month grid is built.  Each (customer, order month) row
+    knows when it lapses: the first month whose as-of date passes its last
+    order plus ``days``, found by an equi-join on the calendar month of that
+    instant with a per-calendar-month lookup.  That lookup, like every other
+    month-level table here, has one row per calendar month between the first
+    and last order date (plus the lapse horizon), a bound set by the date
+    span and not by the number of rows, so it is broadcast.
+    """
+    t = Tables(spark, tables_dir)
+    dated = t.salesorderheader.where(F.col("order_date").isNotNull()).select(
+        "customer_id", "order_date", C.month_key("order_date").alias("month")
+    )
+    # One row per calendar month with orders, used six times below: computed
+    # once and kept in the session's checkpoint folder rather than rescanned.
+    ensure_checkpoint_dir(spark)
+    months = dated.groupBy("month").agg(F.max("order_date").alias("month_max")).checkpoint()
+    upto = months.select(F.col("month").alias("at"))
+    as_of = (
+        upto.join(F.broadcast(months), F.col("month") <= F.col("at"))
+        .groupBy("at")
+        .agg(F.max("month_max").alias("as_of"))
+        .select(F.col("at").alias("month"), "as_of")
+    )
+
+    def first_day(key):
+        return F.make_date((key / 100).cast("int"), (key % 100).cast("int"), F.lit(1))
+
+    horizon = days // 28 + 2
+    calendar = (
+        months.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+        .select(
+            F.explode(
+                F.sequence(
+                    first_day(F.col("lo")), F.add_months(first_day(F.col("hi")), horizon), F.expr("INTERVAL 1 MONTH")
+                )
+            ).alias("day")
+        )
+        .select(C.month_key("day").alias("k"))
+    )
+    following = F.broadcast(months.select(F.col("month").alias("later")))
+    lookup = (
+        calendar.join(following, F.col("later") > F.col("k"), "left")
+        .groupBy("k")
+        .agg(F.min("later").alias("next_month"))
+        .join(F.broadcast(as_of).withColumnRenamed("month", "k"), "k", "left")
+    )
+
+    members = profiled_customer_ids(t, customer_type)
+    per_month = (
+        dated.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "month")
+        .agg(F.max("order_date").alias("last_in_month"))
+        .join(members, "customer_id", "left_semi")
+    )
+    w = Window.partitionBy("customer_id").orderBy("month")
+    expiry = F.col("last_in_month") + F.make_dt_interval(F.lit(days))
+    spans = per_month.select(
+        "month",
+        F.lead("month").over(w).alias("next_order_month"),
+        F.lag("month").over(w).isNull().alias("is_first"),
+        expiry.alias("expiry"),
+        C.month_key(expiry).alias("k"),
+    ).join(F.broadcast(lookup), "k", "left")
+    lapse = F.when(F.col("as_of").isNotNull() & (F.col("expiry") < F.col("as_of")), F.col("k")).otherwise(
+        F.col("next_month")
+    )
+    lapsed_at = F.when(
+        lapse.isNotNull() & (F.col("next_order_month").isNull() | (lapse < F.col("next_order_month"))), lapse
+    )
+    events = spans.select(
+        F.inline(
+            F.array(
+                F.struct(F.when(F.col("is_first"), F.col("month")).alias("at"), F.lit("new").alias("kind")),
+                F.struct(lapsed_at.alias("at"), F.lit("lapsed").alias("kind")),
+                F.struct(
+                    F.when(lapsed_at.isNotNull(), F.col("next_order_month")).alias("at"),
+                    F.lit("reactivated").alias("kind"),
+                ),
+            )
+        )
+    ).where(F.col("at").isNotNull())
+    kinds = ("new", "lapsed", "reactivated")
+    deltas = events.groupBy("at").agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
+    )
+    totals = (
+        as_of.join(F.broadcast(deltas), F.col("at") <= F.col("month"), "left")
+        .groupBy("month", "as_of")
+        .agg(
+            *[F.coalesce(F.sum(F.when(F.col("at") == F.col("month"), F.col(k))), F.lit(0)).alias(k) for k in kinds],
+            F.coalesce(F.sum("new"), F.lit(0)).alias("known_customers"),
+            F.coalesce(F.sum(F.col("new") + F.col("reactivated") - F.col("lapsed")), F.lit(0)).alias("active_customers"),
+        )
+    )
+    return totals.select(
+        C.month_key_label("month").alias("order_month"),
+        F.col("as_of").alias("as_of_date"),
+        "known_customers",
+        "active_customers",
+        (F.col("known_customers") - F.col("active_customers")).alias("inactive_customers"),
+        F.col("new").alias("new_customers"),
+        F.col("lapsed").alias("lapsed_customers"),
+        F.col("reactivated").alias("reactivated_customers"),
+    ).orderBy("order_month")

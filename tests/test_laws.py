@@ -132,3 +132,16 @@ def test_sample_is_within_four_sigma_per_territory(spark, sf001):
         assert abs(kept.get(territory, 0) - 0.01 * m) <= 4 * math.sqrt(m * 0.0099) + 1e-9
     assert sample.columns == t.salesorderheader.columns
     assert multiset_difference(rows_of(sample.collect()), rows_of(orr.sample_orders_by_territory(spark, sf001).collect())) == ""
+
+
+def test_last_month_of_transitions_agrees_with_the_status_report(spark, odd):
+    months = cr.activity_status_transitions_monthly(spark, odd).collect()
+    last = months[-1]
+    status = cu.activity_status(
+        cr.profile(Tables(spark, odd), "I"), cu.activity_cutoff(Tables(spark, odd).salesorderheader)
+    )
+    dated = status.where(F.col("date_last_order").isNotNull())
+    assert last.known_customers == dated.count()
+    assert last.active_customers == status.where(F.col("customer_status") == "Active").count()
+    assert all(m.known_customers == m.active_customers + m.inactive_customers for m in months)
+    assert sum(m.new_customers for m in months) == last.known_customers
