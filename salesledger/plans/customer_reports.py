@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
 from salesledger.operators import customers as cu
-from salesledger.operators.dimensions import broadcast_if_small
+from salesledger.operators.dimensions import broadcast_if_small, join_splitting_hot_keys
 from salesledger.sources import Tables
 from salesledger.sources.storage import ensure_checkpoint_dir
 
@@ -427,3 +427,65 @@ def activity_status_transitions_monthly(
         F.col("lapsed").alias("lapsed_customers"),
         F.col("reactivated").alias("reactivated_customers"),
     ).orderBy("order_month")
+
+
+def monthly_sales_by_residence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers and revenue per order month and the customer's current country and state.
+
+    The regional reports place an order by its sales territory; this one
+    places it where the customer lives now, over every customer type.  Rows
+    of customers without a resolvable current address drop out.  Order rows
+    meet the one-row-per-customer address table through a join that splits
+    off customers holding a large share of the rows, so the busiest customer
+    never lands whole in one task.
+    """
+    t = Tables(spark, tables_dir)
+    homes = _address(t).select("customer_id", "country_region_code", "country", "state")
+    orders = t.salesorderheader.where(F.col("customer_id").isNotNull()).select(
+        C.month_key("order_date").alias("_month"), "customer_id", "sales_order_id", "total_due"
+    )
+    keys = ("country_region_code", "country", "state")
+    rolled = (
+        join_splitting_hot_keys(orders, homes, "customer_id")
+        .groupBy("_month", *keys)
+        .agg(
+            F.count_distinct("sales_order_id").alias("number_orders"),
+            F.count_distinct("customer_id").alias("number_customers"),
+            C.whole_amount(F.sum("total_due")).alias("total_amount"),
+        )
+    )
+    return rolled.select(
+        C.month_key_label("_month").alias("order_month"), *keys, "number_orders", "number_customers", "total_amount"
+    )
+
+
+def reorder_intervals(
+    spark: SparkSession, tables_dir: str, days: int = 365, customer_type: str = "I"
+) -> DataFrame:
+    """Per profiled customer: order days, and the median and longest gap in days between them.
+
+    Gaps are whole calendar days between consecutive distinct order days, so
+    several orders on one day count once and a customer with a single order
+    day has no gap (NULL median and maximum).  ``gaps_over_window`` counts the
+    gaps longer than ``days``, the times the customer would have lapsed and
+    come back.  Order rows are reduced to distinct (customer, day) pairs
+    before the window, so even the busiest customer holds at most one row per
+    day of the data's date span.
+    """
+    t = Tables(spark, tables_dir)
+    order_days = (
+        t.salesorderheader.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", F.to_date("order_date").alias("day"))
+        .distinct()
+        .join(profiled_customer_ids(t, customer_type), "customer_id", "left_semi")
+    )
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = order_days.select("customer_id", "day", F.datediff("day", F.lag("day").over(w)).alias("gap"))
+    return gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.min("day").alias("first_order_day"),
+        F.max("day").alias("last_order_day"),
+        F.median("gap").alias("median_gap_days"),
+        F.max("gap").alias("max_gap_days"),
+        F.count_if(F.col("gap") > days).alias("gaps_over_window"),
+    )
