@@ -212,3 +212,53 @@ def approx_monthly_distinct_customers(spark: SparkSession, tables_dir: str, lg_c
         .cast("double")
         .alias("approx_customers")
     )
+
+
+def salesperson_customer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales person and order year: orders, customers, new customers, revenue and revenue share.
+
+    A customer is new for a sales person in the year of their first order
+    with that sales person.  ``revenue_share`` is the sales person's whole
+    revenue over the year's total of all sales people, rounded half up to
+    four places in exact integer arithmetic (NULL when the total is not
+    positive).  Rows without a sales person or an order date are left out.
+    The year total is a window over the small per-person table, partitioned
+    by year.
+    """
+    orders = (
+        Tables(spark, tables_dir)
+        .salesorderheader.where(F.col("sales_person_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("sales_person_id", F.year("order_date").alias("order_year"), "customer_id", "sales_order_id", "total_due")
+    )
+    keys = ["sales_person_id", "order_year"]
+    yearly = orders.groupBy(*keys).agg(
+        F.count_distinct("sales_order_id").alias("number_orders"),
+        F.count_distinct("customer_id").alias("number_customers"),
+        C.whole_amount(F.sum("total_due")).alias("total_amount"),
+    )
+    first_years = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("sales_person_id", "customer_id")
+        .agg(F.min("order_year").alias("order_year"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("new_customers"))
+    )
+    year_total = F.sum("total_amount").over(Window.partitionBy("order_year")).cast("decimal(38,0)")
+    # For a non-negative amount, (20000 * amount + total) div (2 * total) is amount / total rounded half up to
+    # four places; ``div`` keeps the division integral, so no intermediate rounding.
+    share = F.when(
+        F.col("_year_total") > 0,
+        F.expr("(CAST(total_amount AS DECIMAL(38,0)) * 20000 + _year_total) div (_year_total * 2)") / F.lit(10000.0),
+    )
+    return (
+        yearly.join(first_years, keys, "left")
+        .withColumn("_year_total", year_total)
+        .select(
+            *keys,
+            "number_orders",
+            "number_customers",
+            F.coalesce("new_customers", F.lit(0)).alias("new_customers"),
+            "total_amount",
+            share.alias("revenue_share"),
+        )
+    )
