@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Geography, territory and tax tables hold tens of rows; anything beyond this
 # bound is no longer a dimension and gets an ordinary shuffle join.
@@ -20,22 +23,55 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def hot_keys(
+    fact: DataFrame, key: str, hot_share: float = 0.01, sample_fraction: float = 0.01, seed: int = 20231
+) -> list:
+    """Values of ``key`` that hold about ``hot_share`` of the rows or more, found on a sample.
+
+    Keys whose sampled count reaches half the share are taken, the largest
+    first, at most ``2 / hot_share`` of them, so the list is small by
+    construction.  The list only steers how a join is executed: a hot key the
+    sample misses, or one beyond the bound, is joined the ordinary way, so
+    results never depend on it.  It is returned as plain values so that every
+    part of a split join sees exactly the same keys.
+    """
+    sampled = fact.select(key).sample(fraction=sample_fraction, seed=seed)
+    total = sampled.select(F.count(F.lit(1))).scalar()
+    limit = math.ceil(2 / hot_share)
+    found = (
+        sampled.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") * 2 >= total * hot_share)
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(limit)
+        .collect()
+    )
+    return [row[0] for row in found]
+
+
 def join_splitting_hot_keys(
-    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot_share: float = 0.01
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_share: float = 0.01,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join a large fact to a dimension keyed uniquely by ``key``, splitting hot keys off.
 
-    Keys holding at least ``hot_share`` of the fact's rows are found with one
-    partially aggregated count; there can be at most ``1 / hot_share`` of them,
-    so they and their dimension rows are a proven-small broadcast.  Their fact
-    rows join by broadcast where they already are, and only the remaining rows
-    take the ordinary shuffle join, so no single task receives a hot key whole.
+    The hot keys (see :func:`hot_keys`, or the given ``hot`` list) and their
+    dimension rows are a small broadcast; their fact rows join by broadcast
+    where they already are, and only the remaining rows, NULL keys included,
+    take the ordinary shuffle join, so no single task receives a hot key
+    whole.  Both parts are cut by the same small local table of the listed
+    keys, so every fact row is joined exactly once.
     """
-    total = fact.select(F.count(F.lit(1))).scalar()
-    hot = F.broadcast(
-        fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= total * hot_share).select(key)
-    )
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
-    cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)
+    hot = hot_keys(fact, key, hot_share) if hot is None else hot
+    if not hot:
+        return fact.join(dim, key, how)
+    spark = fact.sparkSession
+    listed = F.broadcast(spark.createDataFrame([(v,) for v in hot], StructType([fact.schema[key]])))
+    hot_part = fact.join(listed, key, "left_semi").join(F.broadcast(dim.join(listed, key, "left_semi")), key, how)
+    cold_part = fact.join(listed, key, "left_anti").join(dim, key, how)
     return hot_part.unionByName(cold_part)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.operators.dimensions import join_splitting_hot_keys
+from salesledger.operators.dimensions import hot_keys, join_splitting_hot_keys
 from salesledger.sources.storage import ensure_checkpoint_dir
 
 
@@ -35,9 +35,10 @@ def connected_labels(memberships: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     edges = memberships.select("node", "key").checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edge_hot = hot_keys(edges, "key")
     while True:
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = join_splitting_hot_keys(edges, key_labels, "key").groupBy("node").agg(
+        offered = join_splitting_hot_keys(edges, key_labels, "key", hot=edge_hot).groupBy("node").agg(
             F.min("key_label").alias("offered")
         )
         updated = (
