@@ -38,12 +38,15 @@ def upsert_by_key(
     changed: DataFrame,
     key: str | Sequence[str],
     partition: str,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Replace the stored rows of the changed keys and insert new ones.
 
     Only the partitions holding a changed row are read and rewritten.  The
     merged rows are checkpointed before the write, so the rewrite never
     reads the files it replaces; rerunning with the same rows changes nothing.
+    Rows are written sorted by ``sort_by`` within each partition, so Parquet
+    statistics let range filters on those columns skip most of a file.
     """
     ensure_checkpoint_dir(spark)
     keys = [key] if isinstance(key, str) else list(key)
@@ -52,4 +55,7 @@ def upsert_by_key(
     stored = read_or_empty(spark, path, schema).join(touched, partition, "left_semi").select(*schema.fieldNames())
     replaced = changed.select(*keys)
     kept = stored.join(replaced, [stored[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
-    overwrite_partitions(kept.unionByName(changed).checkpoint(), path, [partition])
+    merged = kept.unionByName(changed).checkpoint()
+    if sort_by:
+        merged = merged.sortWithinPartitions(partition, *sort_by)
+    overwrite_partitions(merged, path, [partition])

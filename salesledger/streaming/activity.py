@@ -6,7 +6,8 @@ otherwise; a customer whose orders carry no date is Inactive.  Each arriving
 batch can change a status in two ways: the customer orders again, or the
 as-of date moves forward past the customer's last order.  Only customers in
 the batch and customers whose last order falls between the old and the new
-cutoff can switch, so each batch reads just those rows of its state.
+cutoff can switch, so each batch reads just those rows of its state; the
+state is stored sorted by last order date, so Parquet statistics skip the rest.
 
 State lives in two tables under ``state_dir``:
 
@@ -147,7 +148,10 @@ def emit_activity_status_changes(
             "first_batch",
             F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("customer_bucket"),
         )
-        upsert_by_key(session, last_orders_path, LAST_ORDERS_SCHEMA, changed, "customer_id", "customer_bucket")
+        upsert_by_key(
+            session, last_orders_path, LAST_ORDERS_SCHEMA, changed, "customer_id", "customer_bucket",
+            sort_by=["date_last_order"],
+        )
         as_of_row = session.range(1).select(new_as_of_col.alias("as_of"), this.alias("batch_id"))
         overwrite_partitions(as_of_row, as_of_path, ["batch_id"])
 
