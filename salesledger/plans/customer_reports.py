@@ -311,27 +311,16 @@ def approx_customer_spend_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return spend_quantiles(profile(Tables(spark, tables_dir), "I"))
 
 
-def activity_status_transitions_monthly(
-    spark: SparkSession, tables_dir: str, days: int = 365, customer_type: str = "I"
-) -> DataFrame:
-    """Per order month: known, active and inactive customers, and who is new, lapsed or reactivated.
-
-    Each calendar month with dated orders is a snapshot whose as-of date is
-    the latest order date up to the month's end (over every order row, as in
-    the other reports).  A profiled customer is known from their first dated
-    order; they are Active while their last order lies on or after the as-of
-    date minus ``days`` days.  The month a customer lapses, becomes new or
-    comes back is the event; the snapshot counts are running sums of events.
-
-    No customer-by-month grid is built.  Each (customer, order month) row
-    knows when it lapses: the first month whose as-of date passes its last
-    order plus ``days``, found by an equi-join on the calendar month of that
-    instant with a per-calendar-month lookup.  That lookup, like every other
-    month-level table here, has one row per calendar month between the first
-    and last order date (plus the lapse horizon), a bound set by the date
-    span and not by the number of rows, so it is broadcast.
+def _status_spans(spark: SparkSession, t: Tables, days: int, customer_type: str) -> tuple[DataFrame, DataFrame]:
+    """Each profiled customer's order months with the month their status lapses, and the monthly as-of dates.
+
+    Returns ``(spans, as_of)``.  ``spans`` has one row per customer and order
+    month: ``customer_id``, ``month``, ``next_order_month``, ``is_first`` and
+    ``lapsed_at``, the first month after this one in which the customer is
+    Inactive before ordering again (NULL when they order again first, or have
+    not lapsed yet).  ``as_of`` has one row per order month with its as-of date.
+    Months are integer ``yyyyMM`` keys.
     """
-    t = Tables(spark, tables_dir)
     dated = t.salesorderheader.where(F.col("order_date").isNotNull()).select(
         "customer_id", "order_date", C.month_key("order_date").alias("month")
     )
@@ -380,6 +369,7 @@ def activity_status_transitions_monthly(
     w = Window.partitionBy("customer_id").orderBy("month")
     expiry = F.col("last_in_month") + F.make_dt_interval(F.lit(days))
     spans = per_month.select(
+        "customer_id",
         "month",
         F.lead("month").over(w).alias("next_order_month"),
         F.lag("month").over(w).isNull().alias("is_first"),
@@ -392,6 +382,33 @@ def activity_status_transitions_monthly(
     lapsed_at = F.when(
         lapse.isNotNull() & (F.col("next_order_month").isNull() | (lapse < F.col("next_order_month"))), lapse
     )
+    return spans.select(
+        "customer_id", "month", "next_order_month", "is_first", lapsed_at.alias("lapsed_at")
+    ), as_of
+
+
+def activity_status_transitions_monthly(
+    spark: SparkSession, tables_dir: str, days: int = 365, customer_type: str = "I"
+) -> DataFrame:
+    """Per order month: known, active and inactive customers, and who is new, lapsed or reactivated.
+
+    Each calendar month with dated orders is a snapshot whose as-of date is
+    the latest order date up to the month's end (over every order row, as in
+    the other reports).  A profiled customer is known from their first dated
+    order; they are Active while their last order lies on or after the as-of
+    date minus ``days`` days.  The month a customer lapses, becomes new or
+    comes back is the event; the snapshot counts are running sums of events.
+
+    No customer-by-month grid is built.  Each (customer, order month) row
+    knows when it lapses: the first month whose as-of date passes its last
+    order plus ``days``, found by an equi-join on the calendar month of that
+    instant with a per-calendar-month lookup.  That lookup, like every other
+    month-level table here, has one row per calendar month between the first
+    and last order date (plus the lapse horizon), a bound set by the date
+    span and not by the number of rows, so it is broadcast.
+    """
+    spans, as_of = _status_spans(spark, Tables(spark, tables_dir), days, customer_type)
+    lapsed_at = F.col("lapsed_at")
     events = spans.select(
         F.inline(
             F.array(
@@ -429,6 +446,50 @@ def activity_status_transitions_monthly(
     ).orderBy("order_month")
 
 
+def customer_status_history(
+    spark: SparkSession, tables_dir: str, days: int = 365, customer_type: str = "I"
+) -> DataFrame:
+    """Each profiled customer's Active and Inactive periods as the monthly as-of date moves.
+
+    Uses the same monthly snapshots as the status transitions: one row per
+    period with its status, first month and the month the next period starts
+    (NULL for the current one).  A period of activity runs from a first order
+    or a comeback to the first month the customer lapses after it; a period of
+    inactivity runs from that lapse to the next order month.  Windows are per
+    customer over their order months, at most one row per month of the span.
+    """
+    spans, _ = _status_spans(spark, Tables(spark, tables_dir), days, customer_type)
+    w = Window.partitionBy("customer_id").orderBy("month")
+    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    marked = spans.select(
+        "customer_id",
+        "month",
+        "next_order_month",
+        "lapsed_at",
+        (F.col("is_first") | F.lag("lapsed_at").over(w).isNotNull()).alias("_starts"),
+        F.first("lapsed_at", ignorenulls=True).over(ahead).alias("_active_until"),
+    )
+    active = marked.where("_starts").select(
+        "customer_id",
+        F.lit(cu.STATUS_ACTIVE).alias("customer_status"),
+        F.col("month").alias("_from"),
+        F.col("_active_until").alias("_to"),
+    )
+    inactive = marked.where(F.col("lapsed_at").isNotNull()).select(
+        "customer_id",
+        F.lit(cu.STATUS_INACTIVE).alias("customer_status"),
+        F.col("lapsed_at").alias("_from"),
+        F.col("next_order_month").alias("_to"),
+    )
+    return active.unionByName(inactive).select(
+        "customer_id",
+        "customer_status",
+        C.month_key_label("_from").alias("valid_from_month"),
+        C.month_key_label("_to").alias("valid_to_month"),
+        F.col("_to").isNull().alias("is_current"),
+    )
+
+
 def monthly_sales_by_residence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, customers and revenue per order month and the customer's current country and state.
 

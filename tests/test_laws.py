@@ -145,3 +145,14 @@ def test_last_month_of_transitions_agrees_with_the_status_report(spark, odd):
     assert last.active_customers == status.where(F.col("customer_status") == "Active").count()
     assert all(m.known_customers == m.active_customers + m.inactive_customers for m in months)
     assert sum(m.new_customers for m in months) == last.known_customers
+
+
+def test_status_history_agrees_with_monthly_transitions(spark, odd):
+    months = cr.activity_status_transitions_monthly(spark, odd).collect()
+    history = cr.customer_status_history(spark, odd)
+    current = {r.customer_status: r["count"] for r in history.where("is_current").groupBy("customer_status").count().collect()}
+    assert current.get("Active", 0) == months[-1].active_customers
+    assert current.get("Inactive", 0) == months[-1].inactive_customers
+    started = {r.valid_from_month: r["count"] for r in history.groupBy("valid_from_month").count().collect()}
+    for m in months:
+        assert started.get(m.order_month, 0) == m.new_customers + m.lapsed_customers + m.reactivated_customers
