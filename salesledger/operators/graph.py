@@ -4,8 +4,10 @@ Records are linked through keys (an email address, a postal address).  The
 graph is kept bipartite, record to key, so a key shared by very many records
 never becomes all pairs of them.  Each round takes, per key, the smallest
 label of its records (a partially aggregated minimum) and gives each record
-the smallest label among its keys; rounds repeat until no label changes, and
-every record then carries the smallest record id of its group.  Labels are
+the smallest label among its keys, then the label of its label (pointer
+jumping, so a long chain of records converges in few rounds); rounds repeat
+until no label changes, and every record then carries the smallest record id
+of its group.  Labels are
 checkpointed each round so the plan does not grow with the number of rounds.
 """
 
@@ -41,10 +43,15 @@ def connected_labels(memberships: DataFrame) -> DataFrame:
         offered = join_splitting_hot_keys(edges, key_labels, "key", hot=edge_hot).groupBy("node").agg(
             F.min("key_label").alias("offered")
         )
+        proposed = labels.join(offered, "node", "left").select(
+            "node", F.least("label", F.coalesce("offered", "label")).alias("label"), F.col("label").alias("previous")
+        ).checkpoint()
+        # Pointer jumping: a node also takes its label's own label, which is in
+        # the same group and no larger, so long chains shrink by halves.
+        parents = proposed.select(F.col("node").alias("label"), F.col("label").alias("parent"))
         updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"), "label")
-            .toDF("node", "label", "previous")
+            join_splitting_hot_keys(proposed, parents, "label", "left")
+            .select("node", F.least("label", F.coalesce("parent", "label")).alias("label"), "previous")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("previous")).count()

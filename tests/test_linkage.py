@@ -76,3 +76,14 @@ def test_hot_key_join_equals_plain_join(spark):
         assert split == plain
         listed = Counter(tuple(r) for r in join_splitting_hot_keys(fact, dim, "k", how, hot=[1, 5, 999]).collect())
         assert listed == plain
+
+
+def test_long_chain_collapses_to_its_smallest_node(spark):
+    from salesledger.operators import graph
+
+    # Made-up links: record i shares key i with record i + 1, so the group is one long chain.
+    n = 300
+    pairs = [(i, f"k{i}") for i in range(n - 1)] + [(i + 1, f"k{i}") for i in range(n - 1)] + [(n + 5, "alone")]
+    memberships = spark.createDataFrame(pairs, "node bigint, key string")
+    labels = {r.node: r.label for r in graph.connected_labels(graph.shared_key_memberships(memberships, "node", "key")).collect()}
+    assert labels == {i: 0 for i in range(n)}
