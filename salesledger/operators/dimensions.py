@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 # Geography, territory and tax tables hold tens of rows; anything beyond this
 # bound is no longer a dimension and gets an ordinary shuffle join.
-DIMENSION_ROW_LIMIT = 1_000_000
+DIMENSION_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
