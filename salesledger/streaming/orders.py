@@ -274,11 +274,18 @@ def maintain_monthly_sales(
         overwrite_partitions(contributions, contributions_path, ["order_month", "batch_id"])
         overwrite_partitions(amounts, amounts_path, ["order_month", "batch_id"])
 
-        # A batch touches at most every calendar month in the data, a bounded set.
-        touched = F.broadcast(amounts.select("order_month").distinct().checkpoint())
+        # A batch touches at most every calendar month in the data, a bounded set;
+        # as literals they prune the state tables to those month partitions.
+        touched = [r[0] for r in amounts.select("order_month").distinct().collect()]
+        if not touched:
+            return
+        months = [m for m in touched if m is not None]
+        wanted = F.col("order_month").isin(months) if months else F.lit(False)
+        if len(months) < len(touched):
+            wanted = wanted | F.col("order_month").isNull()
 
         def in_touched(df: DataFrame) -> DataFrame:
-            return df.join(touched, df["order_month"].eqNullSafe(touched["order_month"]), "left_semi")
+            return df.where(wanted)
 
         state = in_touched(read_or_empty(session, contributions_path, CONTRIBUTION_SCHEMA))
         counts = state.groupBy("order_month", *sa.REGION_KEYS).agg(
