@@ -68,21 +68,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, ag
     )
     blocks = max(1, -(-masks.count() // BLOCK_ROWS))
     windows = _windows(docs.select(row_key(), word_hash_list(F.col("text")).alias("words")), "words", "at")
-    # Spelled out word by word, because a lambda here would keep the join out of generated code.
     first = F.col("at") - F.col("item_at") + F.col("start")
-    same = [F.get("words", first + i) == F.get("part", F.lit(i)) for i in range(stretch)]
-    equal = reduce(Column.__add__, [F.when(x, 1).otherwise(0) for x in same])
-    share = (equal / F.size("part")).alias("share")
+    equal = F.size(F.filter("part", lambda word, i: F.get("words", first + i) == word))
     found = [
-        windows.join(F.broadcast(masks.where(F.pmod("masked", F.lit(blocks)) == block)), "masked")
-        .select("row_key", "item", share)
-        .where(F.col("share") >= agree)
+        windows.join(F.broadcast(masks.where(F.pmod("masked", F.lit(blocks)) == block)), "masked").select(
+            "row_key", "item", (equal / F.size("part")).alias("share")
+        )
         for block in range(blocks)
     ]
+    # The shares are filtered after grouping: as a condition of the join, their lambda
+    # would keep the join, and so every window, out of generated code.
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("share").alias("agreement"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(F.col("share") >= agree, F.col("item")))).alias("items"),
+            F.max("share").alias("agreement"),
+        )
+        .where(F.col("agreement") >= agree)
     )
 
 

@@ -13,13 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def folded(text: Column) -> Column:
+    """A text with A-Z in lower case and all other characters still told apart.
+
+    Only for comparing and hashing: the UTF-8 bytes are read as Latin-1, so the fast
+    built-in ``lower`` applies.  It also maps some lead bytes of longer characters to
+    others, but never two characters to one, as their numbers of bytes differ.
+    """
+    return F.lower(F.decode(text.cast("binary"), "ISO-8859-1"))
 
 
 def line_hash(line: Column) -> Column:
-    """96 bits of hash of a line's key."""
-    key = F.btrim(F.translate(line, UPPER, LOWER), F.lit(WHITE_SPACE))
-    return F.struct(F.xxhash64(key).alias("a"), F.hash(key).alias("b"), F.length(key).alias("length"))
+    """96 bits of hash of a line's key, with the key's length."""
+    line = F.btrim(line, F.lit(WHITE_SPACE))
+    key = folded(line)
+    return F.struct(F.xxhash64(key).alias("a"), F.hash(key).alias("b"), F.length(line).alias("length"))
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:

@@ -95,8 +95,8 @@ class ToxicityNetwork:
         held = np.zeros((2, BUCKETS))
         for ids, kind in zip(docs, label, strict=True):
             held[int(kind)][np.unique(ids)] += 1
-        share = (held + 1) / (np.bincount(label.astype(int), minlength=2)[:, None] + 2)
-        self.embedding[:, 0] = np.clip(np.log(share[1] / share[0]), -1, 6) / 3
+        expected = held.sum(axis=0) * np.mean(label == 1)
+        self.embedding[:, 0] = 1.5 * np.log((held[1] + 3) / (expected + 3))
         for w in WIDTHS:
             self.filters[w][0, 0] = np.abs(self.filters[w][0, 0]) + 0.3
 
