@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesledger.llm.membership import rows_without
 from salesledger.llm.storage import stored
 
 #: Which positions of a window count; each mask forgives other substitutions.
@@ -107,5 +108,5 @@ def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, with their columns."""
-    leaks = benchmark_leaks(docs, benchmark).select(F.col("row_key").alias("_leaked"))
-    return docs.join(leaks, row_key() == F.col("_leaked"), "left_anti")
+    leaks = stored(benchmark_leaks(docs, benchmark).select(F.col("row_key").alias("_row_key")), "leaks")
+    return rows_without(docs.withColumn("_row_key", row_key()), leaks, "_row_key").select(*docs.columns)

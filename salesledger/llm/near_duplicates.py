@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesledger.llm.membership import rows_with
 from salesledger.llm.storage import stored
 from salesledger.llm.wordhash import mix, shingle_sets, text_slices, word_bounds, word_hashes
 from salesledger.operators.graph import connected_labels
@@ -147,16 +148,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     signed = stored(docs.mapInArrow(_signed(width), schema), "signatures")
     found = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    sets = found.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    sets = found.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     firsts = found.join(sets.select("set_a", "set_b", F.col("first").alias("doc_id")), ["set_a", "set_b", "doc_id"], "left_semi")
-    banded = firsts.select("doc_id", F.explode("bands").alias("bucket")).distinct()
+    # One shuffle serves the counting of the buckets and the join with them.
+    banded = firsts.select("doc_id", F.explode("bands").alias("bucket")).repartition("bucket")
     buckets = banded.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("center"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members")
     )
     # Bands that gather the same members are one bucket.
     buckets = buckets.where("n > 1").groupBy("n", "center", "members").agg(F.min("bucket").alias("bucket"))
     members = stored(banded.join(buckets, "bucket").select("doc_id", "bucket", "n", "center"), "buckets")
-    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "members")
+    texts = stored(rows_with(docs, members.select("doc_id").distinct(), "doc_id"), "members")
 
     def compared(blocks: DataFrame) -> DataFrame:
         rows = blocks.join(texts, "doc_id")
