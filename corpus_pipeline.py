@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.llm.decontamination import without_leaks
+from salesledger.llm.membership import rows_without
 from salesledger.llm.mixing import mixed
 from salesledger.llm.near_duplicates import near_duplicate_groups
 from salesledger.llm.reports import LANGUAGE_TARGETS, read, tokenizer_path
@@ -25,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = stored(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"), "duplicates")
+    return rows_without(docs, dropped, "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
