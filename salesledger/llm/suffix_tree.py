@@ -17,7 +17,7 @@ counts; the long tail of rare words is joined by shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,50 +108,68 @@ def _counts(texts: DataFrame, kind: str) -> DataFrame:
 
 
 class SuffixTree:
-    """Retained contexts as a table of steps back in the text, and each one's log distribution."""
+    """Retained contexts as a table of steps back in the text, and each one's log distribution.
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    State 0 is no state and 1 the empty context; longer contexts have higher numbers.
+    """
+
+    def __init__(self, levels: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
         """``levels``: for each context length from 0, the contexts, next symbols and counts."""
-        root = np.bincount(levels[0][1].astype(int), weights=levels[0][2], minlength=SYMBOLS)
-        chances = [((root + 0.5) / (root.sum() + 0.5 * SYMBOLS))[None, :]]
-        known, first = {0: 0}, 1
-        steps: list[tuple[int, int, int]] = []
-        for length, (context, symbol, n) in enumerate(levels[1:], 1):
-            contexts, row = np.unique(context, return_inverse=True)
-            counts = np.zeros((len(contexts), SYMBOLS))
-            np.add.at(counts, (row, symbol.astype(int)), n)
-            oldest = contexts >> (6 * (length - 1))
-            parents = np.array([known.get(c, -1) for c in (contexts & ((1 << (6 * (length - 1))) - 1)).tolist()], dtype=int)
-            counts, contexts, oldest, parents = (x[parents >= 0] for x in (counts, contexts, oldest, parents))
-            above, total = np.concatenate(chances)[parents], counts.sum(axis=1, keepdims=True)
-            kinds = np.count_nonzero(counts, axis=1)[:, None]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                divergence = 2 * np.nansum(counts * np.log(counts / total / above), axis=1)
-            keep = divergence > 3 * kinds[:, 0] + 10
-            chances.append(((counts + kinds * above) / (total + kinds))[keep])
-            known = {c: first + i for i, c in enumerate(contexts[keep].tolist())}
-            steps += zip(parents[keep].tolist(), oldest[keep].tolist(), known.values(), strict=True)
-            first += len(known)
-        self.log10 = np.log10(np.concatenate(chances)).astype(np.float32)
+        chances = np.full((2, SYMBOLS), 1 / SYMBOLS, dtype=np.float32)
+        shorter, numbers = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
+        steps = []
+        for length, (context, symbol, n) in enumerate(levels):
+            if length == 0:
+                root = np.bincount(symbol, weights=n, minlength=SYMBOLS)
+                chances[1] = (root + 0.5) / (root.sum() + 0.5 * SYMBOLS)
+                continue
+            order = np.argsort(context, kind="stable")
+            context, symbol, n = context[order], symbol[order], n[order]
+            contexts, first = np.unique(context, return_index=True)
+            first = np.append(first, len(context))
+            kept = [np.zeros(0, dtype=np.int64)]
+            for start in range(0, len(contexts), 8192):
+                own = contexts[start : start + 8192]
+                rows = slice(first[start], first[start + len(own)])
+                counts = np.zeros((len(own), SYMBOLS), dtype=np.float32)
+                counts[np.searchsorted(own, context[rows]), symbol[rows]] = n[rows]
+                tail = own & ((1 << (6 * (length - 1))) - 1)
+                at = np.minimum(np.searchsorted(shorter, tail), len(shorter) - 1)
+                parent = np.where(shorter[at] == tail, numbers[at], 0)
+                above, total = chances[parent], counts.sum(axis=1, keepdims=True)
+                kinds = np.count_nonzero(counts, axis=1)[:, None]
+                divergence = 2 * np.sum(counts * np.log(np.where(counts > 0, counts / total / above, 1)), axis=1)
+                keep = (parent > 0) & (divergence > 3 * kinds[:, 0] + 10)
+                kept.append(own[keep])
+                steps.append((parent[keep], own[keep] >> (6 * (length - 1))))
+                chances = np.concatenate([chances, ((counts + kinds * above) / (total + kinds))[keep].astype(np.float32)])
+            shorter = np.concatenate(kept)
+            numbers = np.arange(len(chances) - len(shorter), len(chances))
+            if not len(shorter):
+                break
+        self.log10 = np.log10(chances, out=chances)
         self.log10[:, SYMBOLS - 1] += np.float32(_RARE)
-        self.back = np.full((first + 1, SYMBOLS), first, dtype=np.int32)  # the last row is no state
-        for parent, symbol, state in steps:
-            self.back[parent, symbol] = state
+        self.back = np.zeros((len(chances), SYMBOLS), dtype=np.int32)
+        if steps:
+            parents, oldest = (np.concatenate(x) for x in zip(*steps, strict=True))
+            self.back[parents, oldest] = np.arange(2, len(chances))
 
-    def score(self, texts: pa.Array) -> np.ndarray:
+    def score(self, texts: pa.Array, block: int = 1 << 15) -> np.ndarray:
         """The log10 probability of every text."""
-        found, nothing = [np.zeros(0)], len(self.log10)
+        found, back, chances = [np.zeros(0)], self.back.reshape(-1), self.log10.reshape(-1)
         for _, _, data, offsets in text_slices(texts):
             codes, starts = symbols(data, offsets)
             codes = codes.astype(np.int32)
-            at = np.zeros(len(codes) - MAX_CONTEXT, dtype=np.int32)
-            state = at.copy()
-            for back in range(1, MAX_CONTEXT + 1):
-                at = self.back[at, codes[MAX_CONTEXT - back : len(codes) - back]]
-                np.copyto(state, at, where=at != nothing)
-            sums = np.zeros(len(codes) + 1)
-            np.cumsum(self.log10[state, codes[MAX_CONTEXT:]], dtype=np.float64, out=sums[MAX_CONTEXT + 1 :])
-            found.append(sums[starts[1:] - MAX_CONTEXT + 1] - sums[starts[:-1]])
+            sums = np.zeros(len(codes) - MAX_CONTEXT + 1)
+            for start in range(0, len(codes) - MAX_CONTEXT, block):  # small enough for the processor's cache
+                part = codes[start : start + block + MAX_CONTEXT]
+                at = state = np.ones(len(part) - MAX_CONTEXT, dtype=np.int32)
+                for i in range(MAX_CONTEXT - 1, -1, -1):
+                    at = back.take(at * SYMBOLS + part[i : i + len(at)])
+                    state = np.maximum(state, at)
+                sums[start + 1 : start + 1 + len(at)] = chances.take(state * SYMBOLS + part[MAX_CONTEXT:])
+            np.cumsum(sums, out=sums)
+            found.append(sums[starts[1:] - 2 * MAX_CONTEXT + 1] - sums[starts[:-1] - MAX_CONTEXT])
         return np.concatenate(found)
 
 
@@ -170,9 +188,13 @@ def fitted_tree(training: DataFrame) -> SuffixTree:
     contexts = stored(contexts, "contexts")
     everything = contexts.where("length = 0").agg(F.sum("total")).first()[0] or 0
     kept = contexts.where(F.col("total") >= max(MIN_SHARE * everything, 20))
-    rows = kept.select("length", "context", F.explode("next").alias("next")).select("length", "context", "next.*").toPandas()
-    levels = [rows[rows["length"] == k] for k in range(MAX_CONTEXT + 1)]
-    return SuffixTree([(x["context"].to_numpy(), x["symbol"].to_numpy(), x["n"].to_numpy()) for x in levels])
+
+    def level(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = kept.where(F.col("length") == length).select("context", F.explode("next").alias("next"))
+        found = rows.select("context", F.col("next.symbol").cast("int").alias("symbol"), "next.n").toArrow()
+        return tuple(column.to_numpy() for column in found.columns)
+
+    return SuffixTree(map(level, range(MAX_CONTEXT + 1)))
 
 
 def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
