@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from salesledger.llm.storage import stored
 from salesledger.llm.wordhash import SPACE, text_slices, word_bounds, word_hashes
@@ -37,7 +38,7 @@ HEAD_SHARE = 1e-6
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 
 _FREQUENT = b"\0 abcdefghijklmnopqrstuvwxyz0123456789.,!?-'|*$%&#" + bytes([0xC3, 0xA4, 0xB6, 0xBC, 0x9F, 0xA9, 0xA8, 0xAA, 0xA7, 0xB1, 0xAD, 0xB3])
-_CODE = np.full(256, SYMBOLS - 1, dtype=np.uint64)
+_CODE = np.full(256, SYMBOLS - 1, dtype=np.uint8)
 _CODE[list(_FREQUENT)] = np.arange(len(_FREQUENT))
 _CODE[ord("A") : ord("Z") + 1] = _CODE[ord("a") : ord("z") + 1]
 _CODE[SPACE] = _CODE[0x20]
@@ -49,16 +50,17 @@ def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     raw, at = data.tobytes(), offsets.tolist()
     gap = b" " + b"\0" * MAX_CONTEXT
     joined = np.frombuffer(gap[1:] + gap.join([raw[a:b].replace(b"\0", b"\x01") for a, b in zip(at[:-1], at[1:], strict=True)]) + gap, np.uint8)
-    space = SPACE[joined]
-    keep = ~space
-    keep[1:] |= space[1:] & ~space[:-1] & (joined[:-1] != 0)
-    codes = _CODE[joined[keep]]
+    codes = _CODE.take(joined)
+    keep = codes != 1
+    keep[1:] |= codes[:-1] > 1  # the first white space after a word
+    codes = codes[keep]
     ends = np.flatnonzero(codes == 0)
     return codes, ends[MAX_CONTEXT - 1 :: MAX_CONTEXT] + 1
 
 
 def _runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Every symbol with the ``MAX_CONTEXT`` before it, packed with the newest in the lowest bits."""
+    codes = codes.astype(np.uint64)
     packed = np.zeros(len(codes) - MAX_CONTEXT, dtype=np.uint64)
     for back in range(MAX_CONTEXT + 1):
         packed |= codes[MAX_CONTEXT - back : len(codes) - back] << np.uint64(6 * back)
@@ -76,35 +78,34 @@ def _merged(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return value[first], np.add.reduceat(count, first) if len(value) else count
 
 
-def _counted(kind: str):
-    """For each partition, how often every symbol run (``runs``) or word (``words``) occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, counts, held = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch["text"]):
-                if kind == "runs":
-                    found = _runs(*symbols(data, offsets))
-                else:
-                    starts, ends, _ = word_bounds(data, offsets)
-                    found = np.append(word_hashes(data, starts, ends), np.repeat(END_WORD, len(offsets) - 1))
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each partition, how often every word and every symbol run occurs."""
+    held = {kind: ([np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]) for kind in ("word", "run")}
+    for batch in batches:
+        for _, _, data, offsets in text_slices(batch["text"]):
+            starts, ends, _ = word_bounds(data, offsets)
+            words = np.append(word_hashes(data, starts, ends), np.repeat(END_WORD, len(offsets) - 1))
+            for kind, found in (("word", words), ("run", _runs(*symbols(data, offsets)))):
+                values, counts = held[kind]
                 value, n = np.unique(found, return_counts=True)
                 values.append(value)
                 counts.append(n)
-                held += len(value)
-                if held > 2 * len(values[0]) + 4_000_000:
+                if sum(map(len, values[1:])) > len(values[0]) + 1_000_000:
                     value, n = _merged(values, counts)
-                    values, counts, held = [value], [n], len(value)
+                    held[kind] = [value], [n]
+    for kind, (values, counts) in held.items():
         value, n = _merged(values, counts)
         for i in range(0, len(value), 100_000):
             part = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(value[part].view(np.int64)), pa.array(n[part])], names=["value", "n"])
-
-    return count
+            size = len(value[part])
+            columns = [pa.array(np.full(size, kind == "word")), pa.array(value[part].view(np.int64)), pa.array(n[part])]
+            yield pa.RecordBatch.from_arrays(columns, names=["is_word", "value", "n"])
 
 
-def _counts(texts: DataFrame, kind: str) -> DataFrame:
-    return texts.mapInArrow(_counted(kind), "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+def _counts(training: DataFrame) -> DataFrame:
+    """``is_word``, ``value`` and ``n``: the words and symbol runs of all texts with their counts."""
+    counted = training.select("text").mapInArrow(_counted, "is_word boolean, value long, n long")
+    return stored(counted.groupBy("is_word", "value").agg(F.sum("n").alias("n")), "counts")
 
 
 class SuffixTree:
@@ -159,10 +160,9 @@ class SuffixTree:
         found, back, chances = [np.zeros(0)], self.back.reshape(-1), self.log10.reshape(-1)
         for _, _, data, offsets in text_slices(texts):
             codes, starts = symbols(data, offsets)
-            codes = codes.astype(np.int32)
             sums = np.zeros(len(codes) - MAX_CONTEXT + 1)
             for start in range(0, len(codes) - MAX_CONTEXT, block):  # small enough for the processor's cache
-                part = codes[start : start + block + MAX_CONTEXT]
+                part = codes[start : start + block + MAX_CONTEXT].astype(np.int32)
                 at = state = np.ones(len(part) - MAX_CONTEXT, dtype=np.int32)
                 for i in range(MAX_CONTEXT - 1, -1, -1):
                     at = back.take(at * SYMBOLS + part[i : i + len(at)])
@@ -173,9 +173,8 @@ class SuffixTree:
         return np.concatenate(found)
 
 
-def fitted_tree(training: DataFrame) -> SuffixTree:
-    """Learn the tree from every text of ``training``."""
-    runs = _counts(training.select("text"), "runs")
+def fitted_tree(runs: DataFrame) -> SuffixTree:
+    """Learn the tree from the counts of symbol runs, ``value`` and ``n``."""
     length = F.explode(F.sequence(F.lit(0), F.lit(MAX_CONTEXT))).alias("length")
     runs = runs.select(length, "value", "n").withColumn(
         "value", F.col("value").bitwiseAND(F.expr("shiftleft(1L, 6 * (length + 1)) - 1"))
@@ -206,57 +205,46 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     empty: one end.  Repeated rows all come back; with nothing to learn from, the tree is a
     uniform distribution.
     """
-    counts = stored(_counts(training.select("text"), "words"), "word-counts")
+    everything = _counts(training)
+    counts = everything.where("is_word").select("value", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     head = counts.where((F.col("n") >= HEAD_SHARE * total) | (F.col("value") == int(END_WORD.view(np.int64)))).toPandas()
     head = head.sort_values("value")
-    model = docs.sparkSession.sparkContext.broadcast((fitted_tree(training), head["value"].to_numpy(), head["n"].to_numpy()))
-
-    def known(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For slices of texts: first words, word hashes and counts, 0 for words of the tail."""
-        _, values, n = model.value
-        for _, _, data, offsets in text_slices(batch["text"]):
-            starts, ends, first = word_bounds(data, offsets)
-            words = word_hashes(data, starts, ends).view(np.int64)
-            at = np.minimum(np.searchsorted(values, words), max(len(values) - 1, 0))
-            yield first, words, np.where(values[at] == words, n[at], 0) if len(values) else np.zeros(len(words), np.int64)
+    model = docs.sparkSession.sparkContext.broadcast((fitted_tree(everything.where("not is_word")), head["value"].to_numpy(), head["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, values, n = model.value
         ends = int(n[values == END_WORD.view(np.int64)].sum())
         for batch in batches:
-            parts = []
-            for first, _, count in known(batch):
-                sums = np.zeros((3, len(count) + 1))
-                np.cumsum([np.log10(count + 1), count > 0, count == 0], axis=1, out=sums[:, 1:])
-                parts.append(sums[:, first[1:]] - sums[:, first[:-1]])
-            head_log, head_known, tail = np.concatenate([np.zeros((3, 0)), *parts], axis=1)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "text_key": batch["text_key"],
-                "n_tokens": pa.array((head_known + tail).astype(np.int64) + 1),
-                "tail": pa.array(tail.astype(np.int64)),
-                "head_known": pa.array(head_known.astype(np.int64) + (ends > 0)),
-                "head_log": pa.array(head_log + np.log10(ends + 1)),
-                "score": pa.array(tree.score(batch["text"])),
-            }
-            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = 0
-            for first, words, count in known(batch):
-                places = np.flatnonzero(count == 0)
-                owner = np.searchsorted(first, places, side="right") - 1 + row
-                keys = batch["text_key"].take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(words[places])], names=["text_key", "value"])
-                row += len(first) - 1
+            for start, end, data, offsets in text_slices(batch["text"]):
+                starts, stops, first = word_bounds(data, offsets)
+                words = word_hashes(data, starts, stops).view(np.int64)
+                count = np.zeros(len(words), dtype=np.int64)
+                if len(values):
+                    at = np.minimum(np.searchsorted(values, words), len(values) - 1)
+                    count = np.where(values[at] == words, n[at], 0)
+                sums = np.zeros((2, len(count) + 1))
+                np.cumsum([np.log10(count + 1), count > 0], axis=1, out=sums[:, 1:])
+                head_log, head_known = sums[:, first[1:]] - sums[:, first[:-1]]
+                rare = np.concatenate([[0], np.cumsum(count == 0)])[first].astype(np.int32)
+                columns = {
+                    "doc_id": batch["doc_id"].slice(start, end - start),
+                    "text_key": batch["text_key"].slice(start, end - start),
+                    "n_tokens": pa.array(np.diff(first) + 1),
+                    "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(words[count == 0])),
+                    "head_known": pa.array(head_known.astype(np.int64) + (ends > 0)),
+                    "head_log": pa.array(head_log + np.log10(ends + 1)),
+                    "score": pa.array(tree.score(batch["text"].slice(start, end - start))),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    scored = docs.mapInArrow(score, docs.drop("text").schema.add("n_tokens", "long").add("tail", "long").add("head_known", "long").add("head_log", "double").add("score", "double"))
+    schema = docs.drop("text").schema
+    for name, kind in {"n_tokens": "long", "rare": ArrayType(LongType()), "head_known": "long", "head_log": "double", "score": "double"}.items():
+        schema = schema.add(name, kind)
+    scored = stored(docs.mapInArrow(score, schema), "scores")
     tail = (
-        docs.select("text", "text_key")
-        .mapInArrow(rare, "text_key long, value long")
+        scored.select("text_key", F.explode("rare").alias("value"))
         .join(counts, "value", "left")
         .groupBy("text_key")
         .agg(
@@ -266,7 +254,7 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         )
     )
     # A text that occurs several times has sent its rare words as often.
-    copies = F.coalesce(F.col("seen") / F.col("tail"), F.lit(1.0))
+    copies = F.coalesce(F.col("seen") / F.size("rare"), F.lit(1.0))
     log = F.col("head_log") + F.coalesce(F.col("tail_log") / copies, F.lit(0.0))
     return (
         scored.join(tail, "text_key", "left")

@@ -67,15 +67,18 @@ def encoder(tokenizer_file: str, by_word: bool) -> Callable[[list[bytes]], list[
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     known: dict[bytes, bytes] = {}
+    letters = [bytes([i]) for i in range(ord("A"), ord("Z") + 1)]
+    any_case = whole(letters) == whole([x.lower() for x in letters])
 
     def worded(texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = [(text.lower() if any_case else text).split() for text in texts]  # bytes: only A-Z change
         new = list(set().union(*split).difference(known))
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(set().union(*split))
         known.update(zip(new, whole(new), strict=True))
-        return [b"".join([known[word] for word in words]) for words in split]
+        found = [b"".join([known[word] for word in words]) for words in split]
+        if len(known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
+            for word in list(known)[REMEMBERED_WORDS // 2 :]:
+                del known[word]
+        return found
 
     return _encoders.setdefault((tokenizer_file, by_word), worded if by_word else whole)
 
