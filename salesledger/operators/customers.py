@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
-from salesledger.operators.dimensions import broadcast_if_small
 
 PROFILE_COLUMNS: tuple[str, ...] = (
     "customer_id",
@@ -55,7 +54,7 @@ def resolved_address_links(
     Geography is joined before any ranking, so an address in an unknown
     province can never become a customer's current one.
     """
-    geo = broadcast_if_small(province_geography(provinces, countries))
+    geo = province_geography(provinces, countries)
     return (
         links.select("customer_id", "address_id")
         .join(

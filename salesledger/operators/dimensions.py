@@ -1,50 +1,30 @@
-"""Joining small, fixed-size dimension tables to large ones."""
+"""Joining large tables on keys that may hold a large share of the rows."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Geography, territory and tax tables hold tens of rows; anything beyond this
-# bound is no longer a dimension and gets an ordinary shuffle join.
-DIMENSION_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast only when its row count is within ``max_rows``.
-
-    The count runs once, on the dimension alone (for a plain Parquet scan it
-    is answered from file footers).  A dimension that turns out larger is
-    joined the ordinary way and left to the optimizer and adaptive execution.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def hot_keys(
     fact: DataFrame, key: str, hot_share: float = 0.01, sample_fraction: float = 0.01, seed: int = 20231
 ) -> list:
     """Values of ``key`` that hold about ``hot_share`` of the rows or more, found on a sample.
 
-    Keys whose sampled count reaches half the share are taken, the largest
-    first, at most ``2 / hot_share`` of them, so the list is small by
-    construction.  The list only steers how a join is executed: a hot key the
-    sample misses, or one beyond the bound, is joined the ordinary way, so
+    Keys whose sampled count reaches half the share are taken, of which there
+    are at most ``2 / hot_share``.  The list only steers how a join is
+    executed: a hot key the sample misses is joined the ordinary way, so
     results never depend on it.  It is returned as plain values so that every
     part of a split join sees exactly the same keys.
     """
     sampled = fact.select(key).sample(fraction=sample_fraction, seed=seed)
     total = sampled.select(F.count(F.lit(1))).scalar()
-    limit = math.ceil(2 / hot_share)
     found = (
         sampled.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") * 2 >= total * hot_share)
-        .orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(limit)
         .collect()
     )
     return [row[0] for row in found]

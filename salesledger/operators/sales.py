@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
-from salesledger.operators.dimensions import broadcast_if_small
 
 REGION_KEYS: tuple[str, ...] = ("country_region_code", "region")
 
@@ -19,7 +18,7 @@ def orders_in_territories(orders: DataFrame, territories: DataFrame) -> DataFram
     Rows with a NULL or unknown territory drop out.  The territory table is
     a fixed-size dimension and is broadcast after a size check.
     """
-    dims = broadcast_if_small(
+    dims = (
         territories.select(
             "territory_id",
             "country_region_code",

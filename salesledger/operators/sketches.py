@@ -7,6 +7,7 @@ every value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,24 +34,30 @@ def spend_quantiles(
 
 
 def heavy_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``share`` of the rows with a non-NULL key, with their row counts.
+    """Keys holding about ``share`` of the rows with a non-NULL key, with their estimated row counts.
 
-    The counts are exact (so any error bound holds); partial aggregation on
-    the map side means a key with a large share of the rows still costs one
-    row per task in the shuffle.  There are at most ``1 / share`` results.
+    One pass keeps a frequent-items sketch of fixed size in each task; the
+    merged sketch's error is well below a quarter of ``share``, so keys from
+    three quarters of the share on are returned and none above it is missed.
     """
-    rows = df.where(F.col(key).isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= total * F.lit(share)).select(key, F.col("_rows").cast("double").alias("approx_rows"))
+    items, tracked = math.ceil(2 / share), math.ceil(100 / share)
+    summary = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k({key}, {items}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
+    return (
+        summary.select("_total", F.explode("_top").alias("_top"))
+        .where(F.col("_top.count") >= F.col("_total") * F.lit(0.75 * share))
+        .select(F.col("_top.item").alias(key), F.col("_top.count").cast("double").alias("approx_rows"))
+    )
 
 
 def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+    """Keep each row of a table read from files independently with probability ``fraction``.
 
-    Independent Bernoulli draws give every stratum (here every territory,
-    NULL included) an expected share of ``fraction`` without first counting
-    the strata.  The draw is seeded, so the same input files and seed give
-    the same sample.
+    The draw is a hash of the seed and the row's place in its file, so every
+    stratum (here every territory, NULL included) has an expected share of
+    ``fraction``, repeated rows are drawn apart, and the same files and seed
+    give the same sample however Spark splits them.
     """
-    return df.where(F.rand(seed) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1_000_000))
+    return df.where(draw < F.lit(fraction * 1_000_000))

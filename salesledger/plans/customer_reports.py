@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
 from salesledger.operators import customers as cu
-from salesledger.operators.dimensions import broadcast_if_small, join_splitting_hot_keys
+from salesledger.operators.dimensions import join_splitting_hot_keys
 from salesledger.sources import Tables
 from salesledger.sources.storage import ensure_checkpoint_dir
 
@@ -188,12 +188,33 @@ def top_customers_per_country(spark: SparkSession, tables_dir: str, k: int = 10)
 
 
 def customer_spend_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spend decile of every customer within their country, 1 holding the biggest spenders."""
-    w = Window.partitionBy("country").orderBy(F.col("total_amount").desc(), F.col("customer_id").asc())
-    return (
-        profile(Tables(spark, tables_dir), "I")
-        .select("customer_id", "country", "total_amount", F.ntile(10).over(w).alias("decile"))
-    )
+    """Spend decile of every customer within their country, 1 holding the biggest spenders.
+
+    A country is ranked in ranges of spend, so no task sorts a whole country:
+    a customer's position is that within the range plus the customers of the
+    ranges above it.
+    """
+    ensure_checkpoint_dir(spark)
+    spend = F.col("total_amount").cast("double")
+    people = profile(Tables(spark, tables_dir), "I").select("customer_id", "country", "total_amount").checkpoint()
+    cuts = people.groupBy("country").agg(F.percentile_approx(spend, [i / 50 for i in range(1, 50)], 1000).alias("_cuts"))
+    above = F.size(F.filter("_cuts", lambda cut: cut > spend))
+    ranged = people.join(cuts, "country").withColumn("_range", above).drop("_cuts")
+    before = Window.partitionBy("country").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("country", "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "country",
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("country")).alias("_all"),
+    )
+    within = Window.partitionBy("country", "_range").orderBy(F.col("total_amount").desc(), F.col("customer_id").asc())
+    placed = ranged.withColumn("_row", F.row_number().over(within)).join(starts, ["country", "_range"])
+    # As ntile: the first deciles take one more where the customers don't divide by ten.
+    place, size, longer = F.col("_before") + F.col("_row") - 1, F.floor(F.col("_all") / 10), F.col("_all") % 10
+    decile = F.when(place < longer * (size + 1), F.floor(place / (size + 1))).otherwise(
+        longer + F.floor((place - longer * (size + 1)) / F.greatest(size, F.lit(1)))
+    )
+    return placed.select("customer_id", "country", "total_amount", (decile + 1).cast("int").alias("decile"))
 
 
 def customers_without_orders(spark: SparkSession, tables_dir: str, customer_type: str = "I") -> DataFrame:
@@ -219,7 +240,7 @@ def cross_border_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
         _address(t).select("customer_id", F.col("country_region_code").alias("home_country_code")),
         "customer_id",
     )
-    territories = broadcast_if_small(
+    territories = (
         t.salesterritory.select("territory_id", F.col("country_region_code").alias("order_country"))
     )
     # Reduce the order rows to one per customer and territory country before
@@ -258,10 +279,10 @@ def unresolved_customer_addresses(spark: SparkSession, tables_dir: str) -> DataF
     """Customer-address links that cannot be placed in a known province and country."""
     t = Tables(spark, tables_dir)
     links = t.customeraddress.select("customer_id", "address_id").distinct()
-    provinces = broadcast_if_small(
+    provinces = (
         t.stateprovince.select("state_province_id", "country_region_code", F.lit(True).alias("_province"))
     )
-    countries = broadcast_if_small(t.countryregion.select("country_region_code", F.lit(True).alias("_country")))
+    countries = t.countryregion.select("country_region_code", F.lit(True).alias("_country"))
     placed = (
         links.join(
             t.address.select("address_id", "state_province_id", F.lit(True).alias("_address")), "address_id", "left"

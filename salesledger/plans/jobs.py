@@ -26,7 +26,8 @@ QUARANTINE_TABLE = "sales_orders_quarantine"
 
 
 def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
-    writer = df.write.mode("overwrite")
+    # Static: partitions that the new table doesn't have must go, whatever the session's mode is.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

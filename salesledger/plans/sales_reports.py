@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesledger.functions import columns as C
 from salesledger.operators import sales as sa
 from salesledger.operators import tax as tx
-from salesledger.operators.dimensions import broadcast_if_small, join_splitting_hot_keys
+from salesledger.operators.dimensions import join_splitting_hot_keys
 from salesledger.sources import Tables
 
 MONTHLY_COLUMNS: tuple[str, ...] = (
@@ -55,7 +55,7 @@ def _with_tax(t: Tables, country: str | None) -> DataFrame:
     sales = _cumulative(t)
     if country is not None:
         sales = sales.where(F.col("country_region_code") == country)
-    profile = broadcast_if_small(_tax_profile(t))
+    profile = _tax_profile(t)
     return (
         sa.rank_periods(sales.join(profile, "country_region_code", "left"), by="total_amount")
         .select(
@@ -180,7 +180,7 @@ def online_share_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_territory_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and territory id, the order rows the regional reports drop for want of a territory."""
     t = Tables(spark, tables_dir)
-    known = broadcast_if_small(t.salesterritory.select("territory_id"))
+    known = t.salesterritory.select("territory_id")
     dropped = t.salesorderheader.join(known, "territory_id", "left_anti")
     return dropped.groupBy(C.month_label("order_date").alias("order_month"), "territory_id").agg(
         F.count(F.lit(1)).alias("order_rows"),

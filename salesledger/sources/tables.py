@@ -47,8 +47,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, path: str | N
     """
     declared = SCHEMAS[name]
     location = path or table_path(tables_dir, name)
-    check_schema(name, declared, spark.read.parquet(location).schema)
-    return spark.read.schema(declared).parquet(location)
+    found = spark.read.parquet(location)
+    check_schema(name, declared, found.schema)
+    return found if found.columns == declared.names else found.select(*declared.names)
 
 
 class Tables:

@@ -194,13 +194,14 @@ def watermarked_daily_revenue(
     final, through a file sink.
     """
     events = orders.where(F.col("order_date").isNotNull()).withColumn(
-        "_event_time", F.col("order_date").cast("timestamp")
+        # Order dates carry no zone; reading them as UTC keeps days the same in every session.
+        "_event_time", F.concat(F.col("order_date").cast("string"), F.lit("Z")).cast("timestamp")
     )
     daily = (
         events.withWatermark("_event_time", allowed_lateness)
         .groupBy(F.window("_event_time", "1 day").alias("_day"), "territory_id")
         .agg(F.count(F.lit(1)).alias("order_rows"), F.sum("total_due").cast("decimal(38,4)").alias("total_due_sum"))
-        .select(F.to_date(F.col("_day.start")).alias("order_day"), "territory_id", "order_rows", "total_due_sum")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds("_day.start") / 86400).cast("int")).alias("order_day"), "territory_id", "order_rows", "total_due_sum")
     )
     return _start(
         daily.writeStream.format("parquet")
