@@ -14,6 +14,8 @@ task is written again and never leaves half a chunk.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -23,12 +25,18 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 16
 #: A chunk is closed by the document that brings it to so many ids.
 CHUNK_IDS = 1 << 19
 #: Encoded words that a Python worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: Marks that often follow a word.
+MARKS = b".,;:!?"
+#: Lower-case letters that have one form only.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+is_plain = re.compile(f"[{LETTERS}]+").fullmatch
 
 CHUNK_SCHEMA = "part int, chunk int, n_ids long, doc_id array<long>, n_tokens array<long>, planes array<binary>"
 
@@ -50,6 +58,24 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype="<u4"), *blocks])
 
 
+def stored_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def letter_pieces(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets for each of :data:`LETTERS`; empty if it isn't given them one by one."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+
+    def piece(text: str) -> str:
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text)))
+
+    pieces = {ord(letter): piece(letter) for letter in LETTERS}
+    joined = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(LETTERS))
+    return pieces if [part for part, _ in joined] == ["".join(pieces.values())] else {}
+
+
 def encoder(tokenizer_file: str, by_word: bool) -> Callable[[list[bytes]], list[bytes]]:
     """Encodes UTF-8 texts to little-endian 32-bit ids; kept for the next task of the worker.
 
@@ -58,22 +84,40 @@ def encoder(tokenizer_file: str, by_word: bool) -> Callable[[list[bytes]], list[
     """
     if (tokenizer_file, by_word) in _encoders:
         return _encoders[tokenizer_file, by_word]
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def whole(texts: list[bytes]) -> list[bytes]:
         found = tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [stored_ids(x.ids) for x in found]
 
     known: dict[bytes, bytes] = {}
     letters = [bytes([i]) for i in range(ord("A"), ord("Z") + 1)]
     any_case = whole(letters) == whole([x.lower() for x in letters])
+    # Where letters reach the model one by one and marks after them are cut off, most new
+    # words skip the costly steps before the model, and "word," costs no more than "word".
+    pieces = letter_pieces(tokenizer)
+    direct = any_case and pieces and whole([b"ab.,"]) == [b"".join(whole([b"ab", b".,"]))]
+
+    def encoded(words: list[bytes]) -> dict[bytes, bytes]:
+        if not direct:
+            return dict(zip(words, whole(words), strict=True))
+        bodies = [word.rstrip(MARKS) for word in words]
+        new = set(bodies).difference(known)
+        plain = {body: text for body in new if is_plain(text := body.decode())}
+        found = {body: stored_ids([x.id for x in tokenizer.model.tokenize(text.translate(pieces))]) for body, text in plain.items()}
+        tails = {word[len(body) :] for word, body in zip(words, bodies, strict=True)}
+        found.update(zip(tails, whole(list(tails)), strict=True))
+        known.update(found)
+        cut = [(word, body) for word, body in zip(words, bodies, strict=True) if body in plain or is_plain(body.decode())]
+        found = {word: known[body] + known[word[len(body) :]] for word, body in cut}
+        other = [word for word in words if word not in found]
+        found.update(zip(other, whole(other), strict=True))
+        return found
 
     def worded(texts: list[bytes]) -> list[bytes]:
         split = [(text.lower() if any_case else text).split() for text in texts]  # bytes: only A-Z change
         new = list(set().union(*split).difference(known))
-        known.update(zip(new, whole(new), strict=True))
+        known.update(encoded(new))
         found = [b"".join([known[word] for word in words]) for words in split]
         if len(known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
             for word in list(known)[REMEMBERED_WORDS // 2 :]:

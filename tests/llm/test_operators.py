@@ -22,7 +22,7 @@ from salesledger.llm.quality_rules import binomial_tail, certified_levels
 from salesledger.llm.sharding import interleaved_shards
 from salesledger.llm.suffix_tree import language_scores
 from salesledger.llm.text_metrics import measure
-from salesledger.llm.token_files import from_planes, read_documents, to_planes, write_token_files
+from salesledger.llm.token_files import encoder, from_planes, read_documents, to_planes, write_token_files
 from salesledger.llm.toxicity import toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, value string, bucket long"
@@ -117,6 +117,14 @@ def test_leaks_are_found_despite_substitutions(spark, docs, texts):
     assert without_leaks(rows, benchmark).count() == len(texts) + 1
 
 
+def test_encoding_by_word_gives_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up to hold marks, apostrophes, marker strings and letters that change with case or composition.
+    texts = ["Don't, stop... 'tis it's.", "A.B.,c ÉCOLE, x1. 12, ,, . !?a?", "<|endoftext|>. ab<|startoftext|>,", "\x0b a\x00b. ab\u0301. a.\u0301 K. İ,", ""]
+    raw = [text.encode() for text in texts]
+    assert encoder(path, True)(raw) == encoder(path, False)(raw)
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
