@@ -22,7 +22,8 @@ from salesledger.sources.storage import ensure_checkpoint_dir
 
 def shared_key_memberships(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Distinct (node, key) pairs restricted to keys held by at least two nodes."""
-    pairs = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
+    ensure_checkpoint_dir(memberships.sparkSession)
+    pairs = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
     shared = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2).select("key")
     return join_splitting_hot_keys(pairs, shared, "key")
 

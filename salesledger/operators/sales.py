@@ -16,7 +16,7 @@ def orders_in_territories(orders: DataFrame, territories: DataFrame) -> DataFram
     """Order rows with their territory's country code, name and group.
 
     Rows with a NULL or unknown territory drop out.  The territory table is
-    a fixed-size dimension and is broadcast after a size check.
+    a small dimension, which Spark broadcasts from its own size estimate.
     """
     dims = (
         territories.select(

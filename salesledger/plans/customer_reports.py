@@ -236,7 +236,7 @@ def customers_without_orders(spark: SparkSession, tables_dir: str, customer_type
 def cross_border_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with order rows booked in a territory of another country than their home."""
     t = Tables(spark, tables_dir)
-    home = profile(t, "I").select("customer_id").join(
+    home = profiled_customer_ids(t).join(
         _address(t).select("customer_id", F.col("country_region_code").alias("home_country_code")),
         "customer_id",
     )

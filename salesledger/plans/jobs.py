@@ -7,19 +7,18 @@ Outputs go under :func:`salesledger.sources.storage.output_root` unless an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesledger.operators import orders as od
 from salesledger.operators import quality as qa
 from salesledger.plans import customer_reports as cr
 from salesledger.plans import sales_reports as sr
 from salesledger.sources import SCHEMAS, Tables, read_table
-from salesledger.sources.schemas import REFERENCE_TABLE_NAMES
-from salesledger.sources.schemas import ORDER_COLUMNS
-from salesledger.sources.storage import ensure_checkpoint_dir, output_path
-from salesledger.sources.writes import read_or_empty
+from salesledger.sources.schemas import ORDER_COLUMNS, REFERENCE_TABLE_NAMES
+from salesledger.sources.storage import output_path
+from salesledger.sources.versions import append_versions, start_generation, stored_versions
 
 ORDERS_TABLE = "sales_orders"
 QUARANTINE_TABLE = "sales_orders_quarantine"
@@ -42,8 +41,6 @@ def load_sales_orders(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     orders = read_table(spark, tables_dir, "salesorderheader")
     target = output_path(spark, ORDERS_TABLE, output_dir)
-    # Clustering by month before the partitioned write gives one file per
-    # month per task instead of one per month in every task.
     # Rebalancing on the month before the partitioned write gives few files
     # per month, while adaptive execution still splits a very large month.
     valid = od.valid_orders(orders).hint("rebalance", "order_month")
@@ -175,51 +172,28 @@ def reference_integrity_report(spark: SparkSession, tables_dir: str) -> DataFram
     return result
 
 
-ORDER_BUCKET = "order_bucket"
+def write_current_orders(spark: SparkSession, orders: DataFrame, path: str) -> None:
+    """Make the current row of every order the whole content of the table at ``path``."""
+    start_generation(od.current_orders(orders.select(*ORDER_COLUMNS)), path)
 
 
-def order_bucket(bucket_width: int) -> Column:
-    """Range bucket of the order id.  Ids grow over time, so a batch of new
-    orders and fresh revisions touches only the few most recent buckets."""
-    return F.floor(F.col("sales_order_id") / F.lit(bucket_width)).cast("long")
-
-
-def write_current_orders(spark: SparkSession, orders: DataFrame, path: str, bucket_width: int = 1_000_000) -> None:
-    """Write the current row of every order as a table partitioned by order-id range."""
-    current = od.current_orders(orders).withColumn(ORDER_BUCKET, order_bucket(bucket_width))
-    current.write.mode("overwrite").partitionBy(ORDER_BUCKET).parquet(path)
-
-
-def current_orders_schema() -> StructType:
-    """Stored schema of the current-orders table: the order columns and the id-range bucket."""
-    return StructType(SCHEMAS["salesorderheader"].fields + [StructField(ORDER_BUCKET, LongType())])
+def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The current-orders table at ``path``: the highest revision stored of every order."""
+    return od.current_orders(stored_versions(spark, path, SCHEMAS["salesorderheader"]))
 
 
-def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The current-orders table at ``path`` with its 14 order columns."""
-    return read_or_empty(spark, path, current_orders_schema()).select(*ORDER_COLUMNS)
+def fold_current_orders(spark: SparkSession, path: str) -> None:
+    """Keep only the current row of every order, so that later reads are shorter."""
+    write_current_orders(spark, read_current_orders(spark, path), path)
 
 
-def merge_order_revisions(
-    spark: SparkSession, path: str, batch: DataFrame, bucket_width: int = 1_000_000
-) -> DataFrame:
+def merge_order_revisions(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Upsert a batch of order rows into the current-orders table at ``path``.
 
     A new order id is inserted; a present one is replaced only by a higher
-    revision; repeats in the batch count once.  Only the id-range partitions
-    the batch touches are read and rewritten (dynamic partition overwrite),
-    and the merged rows are checkpointed first so the rewrite never reads the
-    files it replaces.  Merging the same batch again changes nothing.
+    revision; repeats in the batch count once.  The batch's rows are appended
+    and readers take the highest revision, so a merge costs as much as its
+    batch, and one that was interrupted is put right by merging again.
     """
-    ensure_checkpoint_dir(spark)
-    arriving = od.current_orders(batch.select(*ORDER_COLUMNS)).withColumn(ORDER_BUCKET, order_bucket(bucket_width))
-    touched = F.broadcast(arriving.select(ORDER_BUCKET).distinct())
-    affected = read_or_empty(spark, path, current_orders_schema()).join(touched, ORDER_BUCKET, "left_semi")
-    merged = od.current_orders(affected.select(*ORDER_COLUMNS, ORDER_BUCKET).unionByName(arriving)).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(ORDER_BUCKET)
-        .parquet(path)
-    )
+    append_versions(od.current_orders(batch.select(*ORDER_COLUMNS)), path)
     return read_current_orders(spark, path)

@@ -1,4 +1,4 @@
-"""Partition-level table writes: create-if-missing reads, partition overwrites, keyed upserts."""
+"""Partition-level table writes: create-if-missing reads and partition overwrites."""
 
 from __future__ import annotations
 
@@ -6,11 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesledger.sources.storage import ensure_checkpoint_dir
-
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` read with ``schema``; it is created empty when missing."""
@@ -22,40 +19,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
+    """Replace exactly the partitions present in ``df``; other partitions stay as they are.
+
+    Rows are gathered by partition first, so each gets few files.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    changed: DataFrame,
-    key: str | Sequence[str],
-    partition: str,
-    sort_by: Sequence[str] = (),
-) -> None:
-    """Replace the stored rows of the changed keys and insert new ones.
-
-    Only the partitions holding a changed row are read and rewritten.  The
-    merged rows are checkpointed before the write, so the rewrite never
-    reads the files it replaces; rerunning with the same rows changes nothing.
-    Rows are written sorted by ``sort_by`` within each partition, so Parquet
-    statistics let range filters on those columns skip most of a file.
-    """
-    ensure_checkpoint_dir(spark)
-    keys = [key] if isinstance(key, str) else list(key)
-    changed = changed.select(*schema.fieldNames())
-    touched = F.broadcast(changed.select(partition).distinct())
-    stored = read_or_empty(spark, path, schema).join(touched, partition, "left_semi").select(*schema.fieldNames())
-    replaced = changed.select(*keys)
-    kept = stored.join(replaced, [stored[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
-    merged = kept.unionByName(changed).checkpoint()
-    if sort_by:
-        merged = merged.sortWithinPartitions(partition, *sort_by)
-    overwrite_partitions(merged, path, [partition])

@@ -6,20 +6,17 @@ otherwise; a customer whose orders carry no date is Inactive.  Each arriving
 batch can change a status in two ways: the customer orders again, or the
 as-of date moves forward past the customer's last order.  Only customers in
 the batch and customers whose last order falls between the old and the new
-cutoff can switch, so each batch reads just those rows of its state; the
-state is stored sorted by last order date, so Parquet statistics skip the rest.
+cutoff can switch, so each batch reads just those rows of its state.
 
 State lives in two tables under ``state_dir``:
 
-* ``last_orders``: one row per customer seen, hash-bucketed by customer id,
-  with the last order date, the value it had before the batch that last
-  changed it, and the ids of that batch and of the customer's first batch.
+* ``last_orders``: per batch, the customers it changed and their last order date;
+  the row of the latest batch counts.
 * ``as_of``: the as-of date after each batch, partitioned by batch id.
 
 A batch writes its events first (replacing its own partition of the event
-table), then its state.  Because a state row remembers the batch that wrote
-it and the value it replaced, a batch replayed after a failure at any point
-sees the same prior state and writes the same events and state again.
+table), then its state.  It reads only what earlier batches wrote, so replaying
+it after a failure at any point writes the same events and state again.
 """
 
 from __future__ import annotations
@@ -33,12 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from salesledger.functions import columns as C
 from salesledger.operators.customers import STATUS_ACTIVE, STATUS_INACTIVE
 from salesledger.sources.schemas import schema_of
-from salesledger.sources.writes import overwrite_partitions, read_or_empty, upsert_by_key
+from salesledger.sources.storage import ensure_checkpoint_dir
+from salesledger.sources.versions import append_versions, latest_versions, start_generation, stored_versions
+from salesledger.sources.writes import overwrite_partitions, read_or_empty
 
-LAST_ORDERS_SCHEMA = schema_of(
-    "customer_id bigint, date_last_order timestamp_ntz, prior_last_order timestamp_ntz, "
-    "updated_batch bigint, first_batch bigint, customer_bucket int"
-)
+LAST_ORDERS_SCHEMA = schema_of("customer_id bigint, date_last_order timestamp_ntz, batch_id bigint")
 AS_OF_SCHEMA = schema_of("as_of timestamp_ntz, batch_id bigint")
 EVENT_SCHEMA = schema_of(
     "customer_id bigint, previous_status string, customer_status string, date_last_order timestamp_ntz, "
@@ -61,7 +57,7 @@ def emit_activity_status_changes(
     events_path: str,
     checkpoint_dir: str,
     days: int = 365,
-    buckets: int = 64,
+    fold_every: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append one event per customer of ``population`` whose status switches in a batch.
@@ -73,14 +69,13 @@ def emit_activity_status_changes(
     date and cutoff, and the batch id.  A customer's first order is not a
     switch and emits nothing.
     """
-    spark = orders.sparkSession
+    ensure_checkpoint_dir(orders.sparkSession)
     last_orders_path, as_of_path = f"{state_dir}/last_orders", f"{state_dir}/as_of"
-    read_or_empty(spark, last_orders_path, LAST_ORDERS_SCHEMA)
-    read_or_empty(spark, as_of_path, AS_OF_SCHEMA)
-    members = population.select("customer_id").distinct()
+    members = population.select("customer_id").distinct().checkpoint()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.select("customer_id", "order_date").persist()
         this = F.lit(batch_id).cast("long")
         # The two dates travel as text, which casts back to timestamp_ntz exactly
         # whatever the session or Python time zone.
@@ -102,26 +97,24 @@ def emit_activity_status_changes(
             .groupBy("customer_id")
             .agg(F.max("order_date").alias("batch_last"))
         )
-        stored = read_or_empty(session, last_orders_path, LAST_ORDERS_SCHEMA)
-        prior = stored.where(F.col("first_batch") != this).select(
-            "customer_id",
-            F.when(F.col("updated_batch") == this, F.col("prior_last_order"))
-            .otherwise(F.col("date_last_order"))
-            .alias("old_last"),
-            "first_batch",
+        # A replayed batch finds its own rows here and must not see them.
+        stored = stored_versions(session, last_orders_path, LAST_ORDERS_SCHEMA).where(F.col("batch_id") < batch_id)
+        if batch_id and batch_id % fold_every == 0:
+            start_generation(latest_versions(stored, "customer_id", "batch_id"), last_orders_path)
+        known = stored.join(arrived, "customer_id", "left_semi")
+        prior = latest_versions(known, "customer_id", "batch_id").select(
+            "customer_id", F.col("date_last_order").alias("old_last"), F.lit(True).alias("_seen")
         )
         ordered = arrived.join(prior, "customer_id", "left").select(
-            "customer_id",
-            F.col("old_last"),
-            F.greatest("old_last", "batch_last").alias("new_last"),
-            F.col("first_batch").isNotNull().alias("_seen"),
-            F.coalesce("first_batch", this).alias("first_batch"),
+            "customer_id", "old_last", F.greatest("old_last", "batch_last").alias("new_last"), "_seen"
         )
         # Customers outside the batch switch only from Active to Inactive, when
-        # their unchanged last order falls behind the cutoff's new position.
+        # their unchanged last order falls behind the cutoff's new position.  A last
+        # order date never moves back, so the latest row is among those filtered.
         aged = (
-            stored.where((F.col("date_last_order") >= old_cutoff) & (F.col("date_last_order") < new_cutoff))
-            .join(arrived.select("customer_id"), "customer_id", "left_anti")
+            latest_versions(stored.where(F.col("date_last_order") >= old_cutoff), "customer_id", "batch_id")
+            .where(F.col("date_last_order") < new_cutoff)
+            .join(arrived, "customer_id", "left_anti")
             .select("customer_id", F.col("date_last_order").alias("old_last"), F.col("date_last_order").alias("new_last"))
         )
         candidates = ordered.where("_seen").select("customer_id", "old_last", "new_last").unionByName(aged)
@@ -140,20 +133,11 @@ def emit_activity_status_changes(
         )
         overwrite_partitions(events, events_path, ["batch_id"])
 
-        changed = ordered.select(
-            "customer_id",
-            F.col("new_last").alias("date_last_order"),
-            F.col("old_last").alias("prior_last_order"),
-            this.alias("updated_batch"),
-            "first_batch",
-            F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("customer_bucket"),
-        )
-        upsert_by_key(
-            session, last_orders_path, LAST_ORDERS_SCHEMA, changed, "customer_id", "customer_bucket",
-            sort_by=["date_last_order"],
-        )
+        changed = ordered.select("customer_id", F.col("new_last").alias("date_last_order"), this.alias("batch_id"))
+        append_versions(changed, last_orders_path)
         as_of_row = session.range(1).select(new_as_of_col.alias("as_of"), this.alias("batch_id"))
         overwrite_partitions(as_of_row, as_of_path, ["batch_id"])
+        batch.unpersist()
 
     writer = orders.writeStream.foreachBatch(process).option(
         "checkpointLocation", f"{checkpoint_dir}/activity_status_changes"

@@ -2,9 +2,10 @@
 
 Each job reads arriving order files (see :func:`order_stream`) and keeps one
 output table current.  Progress lives in the job's checkpoint folder; every
-write is either a Spark file sink (exactly-once through its commit log) or a
-``foreachBatch`` step that replaces exactly the partitions it computes, so a
-replayed batch rewrites the same content instead of adding to it.
+write is either a Spark file sink (exactly-once through its commit log), an
+append of row versions of which readers take the latest, or a replacement of
+partitions that the batch computes whole, so replaying a batch changes nothing.
+Tables of row versions are folded to one row per key every ``fold_every`` batches.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from salesledger.plans import jobs
 from salesledger.sources import SCHEMAS
 from salesledger.sources.schemas import ORDER_COLUMNS, schema_of
 from salesledger.sources.storage import ensure_checkpoint_dir
-from salesledger.sources.writes import overwrite_partitions, read_or_empty, upsert_by_key
+from salesledger.sources.versions import append_versions, latest_versions, start_generation, stored_versions
+from salesledger.sources.writes import overwrite_partitions, read_or_empty
 
 
 def order_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def maintain_current_orders(
     orders: DataFrame,
     table_path: str,
     checkpoint_dir: str,
-    bucket_width: int = 1_000_000,
+    fold_every: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge every arriving batch into the current-orders table by order id.
@@ -84,11 +86,11 @@ def maintain_current_orders(
     with a higher revision, so repeats and late older revisions change
     nothing and a replayed batch leaves the table as it was.
     """
-    spark = orders.sparkSession
-    read_or_empty(spark, table_path, jobs.current_orders_schema())
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        jobs.merge_order_revisions(batch.sparkSession, table_path, batch, bucket_width)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % fold_every == 0:
+            jobs.fold_current_orders(batch.sparkSession, table_path)
+        jobs.merge_order_revisions(batch.sparkSession, table_path, batch)
 
     return _start(
         orders.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/current_orders"),
@@ -97,8 +99,7 @@ def maintain_current_orders(
 
 
 CUSTOMER_STATS_SCHEMA = schema_of(
-    "customer_id bigint, number_orders bigint, total_amount decimal(38,3), date_last_order timestamp_ntz, "
-    "customer_bucket int"
+    "customer_id bigint, number_orders bigint, total_amount decimal(38,3), date_last_order timestamp_ntz"
 )
 
 
@@ -106,54 +107,53 @@ def maintain_customer_order_stats(
     orders: DataFrame,
     table_path: str,
     checkpoint_dir: str,
-    buckets: int = 64,
+    fold_every: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each customer's order rows, spend and last order date in a table keyed by customer id.
 
     Spark's state store keeps the running count, exact sum and maximum per
-    customer; each batch emits only the customers it changed, and those
-    rows are upserted into the hash buckets they fall in.
+    customer; each batch appends only the customers it changed.  The count
+    grows with every change, so it tells which row is the latest.
     """
-    spark = orders.sparkSession
-    read_or_empty(spark, table_path, CUSTOMER_STATS_SCHEMA)
     running = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("number_orders"),
         F.sum("total_due").alias("_sum"),
         F.max("order_date").alias("date_last_order"),
     )
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % fold_every == 0:
+            start_generation(read_customer_order_stats(batch.sparkSession, table_path), table_path)
         changed = batch.select(
             "customer_id",
             "number_orders",
             F.round("_sum", 3).cast("decimal(38,3)").alias("total_amount"),
             "date_last_order",
-            F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("customer_bucket"),
         )
-        upsert_by_key(batch.sparkSession, table_path, CUSTOMER_STATS_SCHEMA, changed, "customer_id", "customer_bucket")
+        append_versions(changed, table_path)
 
     return _start(
         running.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint_dir}/customer_order_stats"),
         available_now,
     )
 
 
 DAILY_SCHEMA = schema_of(
-    "order_day date, territory_id bigint, order_rows bigint, total_due_sum decimal(38,4), order_month string"
+    "order_day date, territory_id bigint, order_rows bigint, total_due_sum decimal(38,4)"
 )
 
 
 def maintain_daily_territory_revenue(
-    orders: DataFrame, table_path: str, checkpoint_dir: str, available_now: bool = True
+    orders: DataFrame, table_path: str, checkpoint_dir: str, fold_every: int = 100, available_now: bool = True
 ) -> StreamingQuery:
     """Daily order rows and revenue per territory id, late rows included.
 
     The state store holds one running row per day and territory; each batch
-    emits the days it changed, and only the month partitions holding them
-    are rewritten.
+    appends only the days it changed.  The row count grows with every change,
+    so it tells which row is the latest.
     """
     daily = (
         orders.where(F.col("order_date").isNotNull())
@@ -161,16 +161,10 @@ def maintain_daily_territory_revenue(
         .agg(F.count(F.lit(1)).alias("order_rows"), F.sum("total_due").alias("total_due_sum"))
     )
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(
-            "order_day",
-            "territory_id",
-            "order_rows",
-            F.col("total_due_sum").cast("decimal(38,4)"),
-            C.month_label("order_day").alias("order_month"),
-        )
-        upsert_by_key(spark, table_path, DAILY_SCHEMA, changed, ["order_day", "territory_id"], "order_month")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % fold_every == 0:
+            start_generation(read_daily_territory_revenue(batch.sparkSession, table_path), table_path)
+        append_versions(batch.withColumn("total_due_sum", F.col("total_due_sum").cast("decimal(38,4)")), table_path)
 
     return _start(
         daily.writeStream.outputMode("update")
@@ -256,7 +250,7 @@ def maintain_monthly_sales(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = sa.orders_in_territories(batch, territories).withColumn("order_month", C.month_label("order_date"))
+        rows = sa.orders_in_territories(batch, territories).withColumn("order_month", C.month_label("order_date")).persist()
         counted = F.explode(
             F.array(*[F.struct(F.lit(name).alias("kind"), F.col(col).alias("value")) for name, col in _COUNTED.items()])
         )
@@ -277,7 +271,8 @@ def maintain_monthly_sales(
 
         # A batch touches at most every calendar month in the data, a bounded set;
         # as literals they prune the state tables to those month partitions.
-        touched = [r[0] for r in amounts.select("order_month").distinct().collect()]
+        touched = [r[0] for r in rows.select("order_month").distinct().collect()]
+        rows.unpersist()
         if not touched:
             return
         months = [m for m in touched if m is not None]
@@ -312,12 +307,12 @@ def maintain_monthly_sales(
 
 def read_daily_territory_revenue(spark: SparkSession, table_path: str) -> DataFrame:
     """The streamed daily territory revenue table."""
-    return read_or_empty(spark, table_path, DAILY_SCHEMA).drop("order_month")
+    return latest_versions(stored_versions(spark, table_path, DAILY_SCHEMA), ["order_day", "territory_id"], "order_rows")
 
 
 def read_customer_order_stats(spark: SparkSession, table_path: str) -> DataFrame:
     """The streamed customer order statistics table."""
-    return read_or_empty(spark, table_path, CUSTOMER_STATS_SCHEMA).drop("customer_bucket")
+    return latest_versions(stored_versions(spark, table_path, CUSTOMER_STATS_SCHEMA), "customer_id", "number_orders")
 
 
 def read_monthly_sales(spark: SparkSession, table_path: str) -> DataFrame:

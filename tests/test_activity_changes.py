@@ -71,7 +71,7 @@ def _run(spark, root):
     population = spark.createDataFrame([(c,) for c in POPULATION], "customer_id bigint")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
     query = activity.emit_activity_status_changes(
-        stream, population, f"{root}/state", f"{root}/events", f"{root}/checkpoints", DAYS, buckets=4
+        stream, population, f"{root}/state", f"{root}/events", f"{root}/checkpoints", DAYS, fold_every=2
     )
     query.awaitTermination()
     query.stop()
