@@ -76,6 +76,17 @@ def letter_pieces(tokenizer: Tokenizer) -> dict[int, str]:
     return pieces if [part for part, _ in joined] == ["".join(pieces.values())] else {}
 
 
+class Remembered(dict):
+    """The results of a function by its argument, each worked out when first asked for."""
+
+    def __init__(self, work_out: Callable[[bytes], bytes]):
+        self.work_out = work_out
+
+    def __missing__(self, key: bytes) -> bytes:
+        found = self[key] = self.work_out(key)
+        return found
+
+
 def encoder(tokenizer_file: str, by_word: bool) -> Callable[[list[bytes]], list[bytes]]:
     """Encodes UTF-8 texts to little-endian 32-bit ids; kept for the next task of the worker.
 
@@ -90,35 +101,27 @@ def encoder(tokenizer_file: str, by_word: bool) -> Callable[[list[bytes]], list[
         found = tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
         return [stored_ids(x.ids) for x in found]
 
-    known: dict[bytes, bytes] = {}
     letters = [bytes([i]) for i in range(ord("A"), ord("Z") + 1)]
     any_case = whole(letters) == whole([x.lower() for x in letters])
     # Where letters reach the model one by one and marks after them are cut off, most new
     # words skip the costly steps before the model, and "word," costs no more than "word".
     pieces = letter_pieces(tokenizer)
+    tokenize = tokenizer.model.tokenize
     direct = any_case and pieces and whole([b"ab.,"]) == [b"".join(whole([b"ab", b".,"]))]
 
-    def encoded(words: list[bytes]) -> dict[bytes, bytes]:
-        if not direct:
-            return dict(zip(words, whole(words), strict=True))
-        bodies = [word.rstrip(MARKS) for word in words]
-        new = set(bodies).difference(known)
-        plain = {body: text for body in new if is_plain(text := body.decode())}
-        found = {body: stored_ids([x.id for x in tokenizer.model.tokenize(text.translate(pieces))]) for body, text in plain.items()}
-        tails = {word[len(body) :] for word, body in zip(words, bodies, strict=True)}
-        found.update(zip(tails, whole(list(tails)), strict=True))
-        known.update(found)
-        cut = [(word, body) for word, body in zip(words, bodies, strict=True) if body in plain or is_plain(body.decode())]
-        found = {word: known[body] + known[word[len(body) :]] for word, body in cut}
-        other = [word for word in words if word not in found]
-        found.update(zip(other, whole(other), strict=True))
-        return found
+    def word_ids(word: bytes) -> bytes:
+        body = word.rstrip(MARKS)
+        if not direct or not is_plain(text := body.decode()):
+            return whole([word])[0]
+        if len(body) < len(word):
+            return known[body] + known[word[len(body) :]]
+        return stored_ids([x.id for x in tokenize(text.translate(pieces))])
+
+    known = Remembered(word_ids)
 
     def worded(texts: list[bytes]) -> list[bytes]:
-        split = [(text.lower() if any_case else text).split() for text in texts]  # bytes: only A-Z change
-        new = list(set().union(*split).difference(known))
-        known.update(encoded(new))
-        found = [b"".join([known[word] for word in words]) for words in split]
+        # In bytes, lower() and split() change and cut at ASCII characters only.
+        found = [b"".join(map(known.__getitem__, (text.lower() if any_case else text).split())) for text in texts]
         if len(known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
             for word in list(known)[REMEMBERED_WORDS // 2 :]:
                 del known[word]
