@@ -31,7 +31,7 @@ BLOCK_IDS = 1 << 16
 #: A chunk is closed by the document that brings it to so many ids.
 CHUNK_IDS = 1 << 19
 #: Encoded words that a Python worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Marks that often follow a word.
 MARKS = b".,;:!?"
 #: Lower-case letters that have one form only.
