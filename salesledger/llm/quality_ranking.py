@@ -67,7 +67,7 @@ class PairwiseRanking:
             curve = (difference * (p * (1 - p))[:, None]).T @ difference / PAIRS + 1e-3 * np.eye(len(self.weights))
             self.weights += np.linalg.solve(curve, slope)
         worth = ranges @ self.weights
-        cuts = np.unique(np.quantile(worth, np.arange(0.005, 0.6, 0.005)))
+        cuts = np.unique(np.quantile(worth, np.linspace(0, 1, 201)))
         balance = [np.mean(worth[good] >= cut) + np.mean(worth[bad] < cut) for cut in cuts]
         best = np.flatnonzero(np.isclose(balance, max(balance)))
         self.cut = float((cuts[best[0]] + cuts[best[-1]]) / 2)

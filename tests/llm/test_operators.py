@@ -17,7 +17,7 @@ from salesledger.llm.line_dedup import drop_common_lines
 from salesledger.llm.membership import rows_with, rows_without
 from salesledger.llm.mixing import fitted_rates, mixed
 from salesledger.llm.near_duplicates import near_duplicate_groups
-from salesledger.llm.quality_ranking import quality_scores
+from salesledger.llm.quality_ranking import PairwiseRanking, quality_scores
 from salesledger.llm.quality_rules import binomial_tail, certified_levels
 from salesledger.llm.sharding import interleaved_shards
 from salesledger.llm.suffix_tree import language_scores
@@ -209,6 +209,15 @@ def test_classifiers_on_held_out_rows(spark, docs, texts, empty):
     assert toxicity_scores(empty, labels).count() == quality_scores(empty, labels).count() == 0
 
 
+@pytest.mark.parametrize("bad", [0.02, 0.5, 0.9])
+def test_quality_cut_follows_the_share_of_bad_rows(bad):
+    """Made-up features of which the first tells good from bad."""
+    x = np.random.default_rng(3).random((2000, 10))
+    label = (x[:, 0] >= np.quantile(x[:, 0], bad)).astype(int)
+    predicted = PairwiseRanking(x, label).score(x) >= 0.7
+    assert np.mean(predicted[label == 0]) < 0.1 and np.mean(predicted[label == 1]) > 0.9
+
+
 def test_membership_splits_rows_exactly(spark):
     rows = spark.range(5000).selectExpr("if(id = 0, null, id) as k", "'x' as _range2")
     keys = spark.range(0, 9000, 7).selectExpr("id as k")
