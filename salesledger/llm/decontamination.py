@@ -4,7 +4,8 @@ Texts are words in lower case without punctuation.  Fixed masks read some positi
 window of words and skip the others, so a window still gives the same hash when a skipped
 word differs.  Masked hashes of the benchmark are joined with those of the documents, and
 around every hit the two texts are compared word by word: a leak is a stretch in which
-most words agree.
+most words agree, or a whole window without a difference.  Items too short for a mask are
+found by the hash of all their words.
 
 The benchmark's hashes are broadcast in blocks of proven size, so the documents are never
 shuffled, and a larger benchmark costs more passes rather than more memory.
@@ -43,10 +44,20 @@ def _masked(words: str, start: Column) -> Column:
     )
 
 
-def _windows(rows: DataFrame, words: str, at: str) -> DataFrame:
-    places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
+def _whole(words: str, start: Column, length: int) -> Column:
+    """The hash of the ``length`` words from ``start`` on."""
+    return F.xxhash64(F.lit(-length), *[F.get(F.col(words), start + i) for i in range(length)])
+
+
+def _windows(rows: DataFrame, words: str, at: str, lengths: list[int] | None = None) -> DataFrame:
+    """Every window's masked hashes, and the hashes of the runs of ``lengths`` words."""
+    shortest = min([SPAN, *(lengths or [])])
+    places = F.when(F.size(words) >= shortest, F.sequence(F.lit(0), F.size(words) - shortest))
     rows = rows.withColumn(at, F.explode(places))
-    return rows.withColumn("masked", F.explode(_masked(words, F.col(at))))
+    hashes = _masked(words, F.col(at))
+    if lengths:
+        hashes = F.concat(hashes, F.array(*[_whole(words, F.col(at), length) for length in lengths]))
+    return rows.withColumn("masked", F.explode(hashes))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, agree: float = 0.8) -> DataFrame:
@@ -55,38 +66,47 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, ag
     ``row_key`` is :func:`row_key` of the row, ``items`` the sorted ids of the benchmark
     items found and ``agreement`` the largest share of equal words.  A hit counts when, in
     the ``stretch`` words of the item around it (the whole item if it is shorter), at
-    least ``agree`` of the words agree.  Null or empty texts leak nothing, and an item of
-    fewer words than a mask spans is never found.
+    least ``agree`` of the words agree, or when as many words as a mask spans agree without
+    a gap; ``agreement`` is the share in the stretch in both cases.  An item of fewer words
+    than a mask spans is found where all its words stand in order.  Null or empty texts leak
+    nothing.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").alias("item"), word_hash_list(F.col("text")).alias("item_words")
     )
+    short = items.where(F.size("item_words").between(1, SPAN - 1))
+    lengths = sorted(n for (n,) in short.select(F.size("item_words")).distinct().collect())
     masks = _windows(items, "item_words", "item_at")
+    for length in lengths:
+        own = short.where(F.size("item_words") == length).withColumn("item_at", F.lit(0))
+        masks = masks.unionByName(own.withColumn("masked", _whole("item_words", F.lit(0), length)))
     start = F.greatest(F.lit(0), F.least(F.col("item_at") - (stretch - SPAN) // 2, F.size("item_words") - stretch))
     masks = stored(
         masks.select("item", "item_at", "masked", start.alias("start"), F.slice("item_words", start + 1, stretch).alias("part")),
         "benchmark-masks",
     )
     blocks = max(1, -(-masks.count() // BLOCK_ROWS))
-    windows = _windows(docs.select(row_key(), word_hash_list(F.col("text")).alias("words")), "words", "at")
+    windows = _windows(docs.select(row_key(), word_hash_list(F.col("text")).alias("words")), "words", "at", lengths)
     first = F.col("at") - F.col("item_at") + F.col("start")
     equal = F.size(F.filter("part", lambda word, i: F.get("words", first + i) == word))
+    run = F.slice("words", F.col("at") + 1, SPAN) == F.slice("part", F.col("item_at") - F.col("start") + 1, SPAN)
     found = [
         windows.join(F.broadcast(masks.where(F.pmod("masked", F.lit(blocks)) == block)), "masked").select(
-            "row_key", "item", (equal / F.size("part")).alias("share")
+            "row_key", "item", (equal / F.size("part")).alias("share"), run.alias("run")
         )
         for block in range(blocks)
     ]
     # The shares are filtered after grouping: as a condition of the join, their lambda
     # would keep the join, and so every window, out of generated code.
+    leaks = (F.col("share") >= agree) | F.col("run")
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("row_key")
         .agg(
-            F.sort_array(F.collect_set(F.when(F.col("share") >= agree, F.col("item")))).alias("items"),
-            F.max("share").alias("agreement"),
+            F.sort_array(F.collect_set(F.when(leaks, F.col("item")))).alias("items"),
+            F.max(F.when(leaks, F.col("share"))).alias("agreement"),
         )
-        .where(F.col("agreement") >= agree)
+        .where(F.col("agreement").isNotNull())
     )
 
 

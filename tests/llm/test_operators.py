@@ -109,12 +109,15 @@ def test_shards_are_even_and_hold_the_mixture(spark, docs, texts, empty):
 
 def test_leaks_are_found_despite_substitutions(spark, docs, texts):
     item = _prose(77, 40)
-    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "short one")], "item_id long, text string")
+    items = [(1, " ".join(item)), (2, None), (3, "short one"), (4, "Who won, and when?"), (5, "?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     changed = [("other" if k % 9 == 4 else w) for k, w in enumerate(item)]
     planted = [(900, " ".join(_prose(5, 50) + item)), (901, "X " + ", ".join(changed)), (902, " ".join(item[:12]))]
+    planted += [(903, "so who won and when"), (904, "who won and"), (905, " ".join(item[20:30])), (906, "Short one"), (907, "one short")]
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(planted, "doc_id long, text string"))
-    assert {r.doc_id for r in leak_report(rows, benchmark).collect() if r.leaked} == {900, 901}
-    assert without_leaks(rows, benchmark).count() == len(texts) + 1
+    found = {r.doc_id: r["items"] for r in leak_report(rows, benchmark).collect() if r.leaked}
+    assert found == {900: [1], 901: [1], 902: [1], 903: [4], 906: [3]}
+    assert without_leaks(rows, benchmark).count() == len(texts) + 3
 
 
 def test_encoding_by_word_gives_the_ids_of_whole_texts():
