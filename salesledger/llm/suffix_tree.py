@@ -30,19 +30,16 @@ from salesledger.llm.wordhash import SPACE, text_slices, word_bounds, word_hashe
 
 #: Symbols in the longest context, and the share of all symbols that a context needs.
 MAX_CONTEXT, MIN_SHARE = 5, 2e-6
-#: Symbols are bytes; the frequent ones have a code of their own and the rest share the last.
-SYMBOLS = 64
 #: The share of all words above which a word's count is broadcast.
 HEAD_SHARE = 1e-6
 #: The hash that stands for the end of a text.
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 
-_FREQUENT = b"\0 abcdefghijklmnopqrstuvwxyz0123456789.,!?-'|*$%&#" + bytes([0xC3, 0xA4, 0xB6, 0xBC, 0x9F, 0xA9, 0xA8, 0xAA, 0xA7, 0xB1, 0xAD, 0xB3])
-_CODE = np.full(256, SYMBOLS - 1, dtype=np.uint8)
-_CODE[list(_FREQUENT)] = np.arange(len(_FREQUENT))
+#: Symbols are bytes in lower case: 0 ends a text, and all white space is one space.
+_BLANK = 0x20
+_CODE = np.arange(256, dtype=np.uint8)
 _CODE[ord("A") : ord("Z") + 1] = _CODE[ord("a") : ord("z") + 1]
-_CODE[SPACE] = _CODE[0x20]
-_RARE = np.log10(1 / np.count_nonzero(_CODE == SYMBOLS - 1))
+_CODE[SPACE] = _BLANK
 
 
 def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +48,8 @@ def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     gap = b" " + b"\0" * MAX_CONTEXT
     joined = np.frombuffer(gap[1:] + gap.join([raw[a:b].replace(b"\0", b"\x01") for a, b in zip(at[:-1], at[1:], strict=True)]) + gap, np.uint8)
     codes = _CODE.take(joined)
-    keep = codes != 1
-    keep[1:] |= codes[:-1] > 1  # the first white space after a word
+    keep = codes != _BLANK
+    keep[1:] |= (codes[:-1] != _BLANK) & (codes[:-1] != 0)  # the first white space after a word
     codes = codes[keep]
     ends = np.flatnonzero(codes == 0)
     return codes, ends[MAX_CONTEXT - 1 :: MAX_CONTEXT] + 1
@@ -63,7 +60,7 @@ def _runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     codes = codes.astype(np.uint64)
     packed = np.zeros(len(codes) - MAX_CONTEXT, dtype=np.uint64)
     for back in range(MAX_CONTEXT + 1):
-        packed |= codes[MAX_CONTEXT - back : len(codes) - back] << np.uint64(6 * back)
+        packed |= codes[MAX_CONTEXT - back : len(codes) - back] << np.uint64(8 * back)
     keep = np.ones(len(packed) + MAX_CONTEXT, dtype=bool)
     for i in range(1, MAX_CONTEXT):  # of the ends that close a text, the first is scored
         keep[starts[1:] - i] = False
@@ -111,18 +108,26 @@ def _counts(training: DataFrame) -> DataFrame:
 class SuffixTree:
     """Retained contexts as a table of steps back in the text, and each one's log distribution.
 
-    State 0 is no state and 1 the empty context; longer contexts have higher numbers.
+    State 0 is no state and 1 the empty context; longer contexts have higher numbers.  The
+    table has a column for every byte value that the corpus holds and one for all others,
+    of which it can tell nothing apart.
     """
 
     def __init__(self, levels: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
         """``levels``: for each context length from 0, the contexts, next symbols and counts."""
-        chances = np.full((2, SYMBOLS), 1 / SYMBOLS, dtype=np.float32)
+        self.column, unseen = np.zeros(256, dtype=np.int32), 256
+        chances = np.full((2, 1), 1, dtype=np.float32)
         shorter, numbers = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
         steps = []
         for length, (context, symbol, n) in enumerate(levels):
             if length == 0:
-                root = np.bincount(symbol, weights=n, minlength=SYMBOLS)
-                chances[1] = (root + 0.5) / (root.sum() + 0.5 * SYMBOLS)
+                root = np.bincount(symbol, weights=n, minlength=256)
+                seen = np.flatnonzero(root)
+                unseen = 256 - len(seen)
+                self.column[:] = len(seen)
+                self.column[seen] = np.arange(len(seen))
+                each = (np.append(root[seen], 0) + 0.5 * np.append(np.ones(len(seen)), unseen)) / (root.sum() + 128)
+                chances = np.stack([each, each]).astype(np.float32)
                 continue
             order = np.argsort(context, kind="stable")
             context, symbol, n = context[order], symbol[order], n[order]
@@ -132,9 +137,9 @@ class SuffixTree:
             for start in range(0, len(contexts), 8192):
                 own = contexts[start : start + 8192]
                 rows = slice(first[start], first[start + len(own)])
-                counts = np.zeros((len(own), SYMBOLS), dtype=np.float32)
-                counts[np.searchsorted(own, context[rows]), symbol[rows]] = n[rows]
-                tail = own & ((1 << (6 * (length - 1))) - 1)
+                counts = np.zeros((len(own), chances.shape[1]), dtype=np.float32)
+                counts[np.searchsorted(own, context[rows]), self.column[symbol[rows]]] = n[rows]
+                tail = own & ((1 << (8 * (length - 1))) - 1)
                 at = np.minimum(np.searchsorted(shorter, tail), len(shorter) - 1)
                 parent = np.where(shorter[at] == tail, numbers[at], 0)
                 above, total = chances[parent], counts.sum(axis=1, keepdims=True)
@@ -142,15 +147,15 @@ class SuffixTree:
                 divergence = 2 * np.sum(counts * np.log(np.where(counts > 0, counts / total / above, 1)), axis=1)
                 keep = (parent > 0) & (divergence > 3 * kinds[:, 0] + 10)
                 kept.append(own[keep])
-                steps.append((parent[keep], own[keep] >> (6 * (length - 1))))
+                steps.append((parent[keep], self.column[own[keep] >> (8 * (length - 1))]))
                 chances = np.concatenate([chances, ((counts + kinds * above) / (total + kinds))[keep].astype(np.float32)])
             shorter = np.concatenate(kept)
             numbers = np.arange(len(chances) - len(shorter), len(chances))
             if not len(shorter):
                 break
-        self.log10 = np.log10(chances, out=chances)
-        self.log10[:, SYMBOLS - 1] += np.float32(_RARE)
-        self.back = np.zeros((len(chances), SYMBOLS), dtype=np.int32)
+        chances[:, -1] /= max(unseen, 1)
+        self.log10 = np.log10(np.maximum(chances, 1e-30))
+        self.back = np.zeros(chances.shape, dtype=np.int32)
         if steps:
             parents, oldest = (np.concatenate(x) for x in zip(*steps, strict=True))
             self.back[parents, oldest] = np.arange(2, len(chances))
@@ -158,16 +163,17 @@ class SuffixTree:
     def score(self, texts: pa.Array, block: int = 1 << 15) -> np.ndarray:
         """The log10 probability of every text."""
         found, back, chances = [np.zeros(0)], self.back.reshape(-1), self.log10.reshape(-1)
+        width = self.back.shape[1]
         for _, _, data, offsets in text_slices(texts):
             codes, starts = symbols(data, offsets)
             sums = np.zeros(len(codes) - MAX_CONTEXT + 1)
             for start in range(0, len(codes) - MAX_CONTEXT, block):  # small enough for the processor's cache
-                part = codes[start : start + block + MAX_CONTEXT].astype(np.int32)
+                part = self.column.take(codes[start : start + block + MAX_CONTEXT])
                 at = state = np.ones(len(part) - MAX_CONTEXT, dtype=np.int32)
                 for i in range(MAX_CONTEXT - 1, -1, -1):
-                    at = back.take(at * SYMBOLS + part[i : i + len(at)])
+                    at = back.take(at * width + part[i : i + len(at)])
                     state = np.maximum(state, at)
-                sums[start + 1 : start + 1 + len(at)] = chances.take(state * SYMBOLS + part[MAX_CONTEXT:])
+                sums[start + 1 : start + 1 + len(at)] = chances.take(state * width + part[MAX_CONTEXT:])
             np.cumsum(sums, out=sums)
             found.append(sums[starts[1:] - 2 * MAX_CONTEXT + 1] - sums[starts[:-1] - MAX_CONTEXT])
         return np.concatenate(found)
@@ -177,11 +183,11 @@ def fitted_tree(runs: DataFrame) -> SuffixTree:
     """Learn the tree from the counts of symbol runs, ``value`` and ``n``."""
     length = F.explode(F.sequence(F.lit(0), F.lit(MAX_CONTEXT))).alias("length")
     runs = runs.select(length, "value", "n").withColumn(
-        "value", F.col("value").bitwiseAND(F.expr("shiftleft(1L, 6 * (length + 1)) - 1"))
+        "value", F.col("value").bitwiseAND(F.expr("shiftleft(1L, 8 * (length + 1)) - 1"))
     )
     runs = runs.groupBy("length", "value").agg(F.sum("n").alias("n"))
-    following = F.struct(F.col("value").bitwiseAND(F.lit(SYMBOLS - 1)).alias("symbol"), "n")
-    contexts = runs.groupBy("length", F.shiftright("value", 6).alias("context")).agg(
+    following = F.struct(F.col("value").bitwiseAND(F.lit(255)).alias("symbol"), "n")
+    contexts = runs.groupBy("length", F.shiftright("value", 8).alias("context")).agg(
         F.collect_list(following).alias("next"), F.sum("n").alias("total")
     )
     contexts = stored(contexts, "contexts")

@@ -192,6 +192,18 @@ def test_language_scores_equal_direct_counts(docs, texts, empty):
     assert language_scores(docs, empty).count() == len(texts)
 
 
+def test_language_scores_tell_texts_of_any_script_from_noise(spark):
+    """Made-up Greek and Japanese texts; the noise has the same letters in random order."""
+    draw = random.Random(4)
+    for words in (["καλη", "μερα", "θαλασσα", "ουρανος"], ["さくら", "やま", "かわ", "そら"]):
+        rows = [(i, " ".join(draw.choices(words, k=30))) for i in range(300)]
+        noise = "".join(draw.sample(rows[0][1], len(rows[0][1])))
+        learned = spark.createDataFrame(rows, "doc_id long, text string")
+        found = language_scores(spark.createDataFrame([rows[0], (-1, noise)], learned.schema), learned).collect()
+        score = {r.doc_id: r.score for r in found}
+        assert score[0] > score[-1] / 3
+
+
 def test_classifiers_on_held_out_rows(spark, docs, texts, empty):
     """Made-up labels: texts with a certain stem are toxic, texts full of symbols are bad."""
     rows = []
