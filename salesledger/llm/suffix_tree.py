@@ -1,18 +1,20 @@
 """Scores texts with a probabilistic suffix tree learned from the whole corpus.
 
-The tree reads a text as symbols: its words in lower case, each closed by a space, then an
-end.  A state is a context, the last few symbols; it is retained when the corpus has enough
-of it and its next-symbol counts diverge significantly from those of the context one symbol
-shorter.  Distributions are smoothed with those of the shorter context, and a text is scored
-by the longest retained suffix at every symbol.
+The tree reads a text as words in lower case, then an end.  Its states are the words before
+a word, up to :data:`CONTEXT_WORDS` of them.  A word sequence is retained when the corpus has
+it a fixed number of times and significantly oftener than the shorter context predicts, so
+the tree grows with the corpus.  Distributions are smoothed with those of the shorter
+context, and those of single words with a second tree that spells them.
 
-Tasks count symbol runs in their own texts and Spark sums the counts.  A context needs a
-minimum share of the corpus, so the tree has at most ``MAX_CONTEXT / MIN_SHARE`` states
-whatever the corpus holds, and can be broadcast.
+The spelling tree's symbols are bytes and its contexts the last few of them.  It gives words
+that the corpus lacks their chance.  Its contexts need a minimum share of the corpus, so it
+has at most ``MAX_CONTEXT / MIN_SHARE`` states and can be broadcast.
+
+Words and sequences above a minimum share are few by definition and are broadcast too.  The
+long tail stays in a Spark table, and each text is joined with the part of it that it needs.
 
 For comparison, :func:`language_scores` also gives each text's score under smoothed word
-counts.  Words above a minimum share are few by definition and are broadcast with their
-counts; the long tail of rare words is joined by shuffle.
+counts.
 """
 
 from __future__ import annotations
@@ -23,14 +25,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from salesledger.llm.storage import stored
-from salesledger.llm.wordhash import SPACE, text_slices, word_bounds, word_hashes
+from salesledger.llm.wordhash import SPACE, mix, text_slices, word_bounds, word_hashes
 
 #: Symbols in the longest context, and the share of all symbols that a context needs.
 MAX_CONTEXT, MIN_SHARE = 5, 2e-6
-#: The share of all words above which a word's count is broadcast.
+#: Words in the longest context, and the occurrences that a word sequence needs.
+CONTEXT_WORDS, MIN_COUNT = 2, 20
+#: Twice the log likelihood ratio above which a sequence diverges from the shorter context.
+DIVERGENCE = 10
+#: Bits for each sequence, and most bits of all, of the filter that spares needless lookups.
+BITS_PER_KEY, MOST_BITS = 16, 1 << 28
+#: The share of all words above which the count of a word or sequence is broadcast.
 HEAD_SHARE = 1e-6
 #: The hash that stands for the end of a text.
 END_WORD = np.uint64(0x5851F42D4C957F2D)
@@ -160,23 +167,26 @@ class SuffixTree:
             parents, oldest = (np.concatenate(x) for x in zip(*steps, strict=True))
             self.back[parents, oldest] = np.arange(2, len(chances))
 
-    def score(self, texts: pa.Array, block: int = 1 << 15) -> np.ndarray:
-        """The log10 probability of every text."""
-        found, back, chances = [np.zeros(0)], self.back.reshape(-1), self.log10.reshape(-1)
-        width = self.back.shape[1]
-        for _, _, data, offsets in text_slices(texts):
-            codes, starts = symbols(data, offsets)
-            sums = np.zeros(len(codes) - MAX_CONTEXT + 1)
-            for start in range(0, len(codes) - MAX_CONTEXT, block):  # small enough for the processor's cache
-                part = self.column.take(codes[start : start + block + MAX_CONTEXT])
-                at = state = np.ones(len(part) - MAX_CONTEXT, dtype=np.int32)
-                for i in range(MAX_CONTEXT - 1, -1, -1):
-                    at = back.take(at * width + part[i : i + len(at)])
-                    state = np.maximum(state, at)
-                sums[start + 1 : start + 1 + len(at)] = chances.take(state * width + part[MAX_CONTEXT:])
-            np.cumsum(sums, out=sums)
-            found.append(sums[starts[1:] - 2 * MAX_CONTEXT + 1] - sums[starts[:-1] - MAX_CONTEXT])
-        return np.concatenate(found)
+    def score(self, data: np.ndarray, offsets: np.ndarray, block: int = 1 << 15) -> np.ndarray:
+        """The log10 probability of every word and end of the texts, in order."""
+        back, chances, width = self.back.reshape(-1), self.log10.reshape(-1), self.back.shape[1]
+        codes, starts = symbols(data, offsets)
+        sums = np.zeros(len(codes) - MAX_CONTEXT + 1)
+        for start in range(0, len(codes) - MAX_CONTEXT, block):  # small enough for the processor's cache
+            part = self.column.take(codes[start : start + block + MAX_CONTEXT])
+            at = state = np.ones(len(part) - MAX_CONTEXT, dtype=np.int32)
+            for i in range(MAX_CONTEXT - 1, -1, -1):
+                at = back.take(at * width + part[i : i + len(at)])
+                state = np.maximum(state, at)
+            sums[start + 1 : start + 1 + len(at)] = chances.take(state * width + part[MAX_CONTEXT:])
+        np.cumsum(sums, out=sums)
+        closing = codes == _BLANK
+        closing[starts[1:] - MAX_CONTEXT] = True
+        last = np.flatnonzero(closing)
+        first = np.append(starts[0], last[:-1] + 1)
+        ends = np.flatnonzero(codes[last] == 0)
+        first[ends[:-1] + 1] = starts[1:-1]
+        return sums[last - MAX_CONTEXT + 1] - sums[first - MAX_CONTEXT]
 
 
 def fitted_tree(runs: DataFrame) -> SuffixTree:
@@ -202,6 +212,137 @@ def fitted_tree(runs: DataFrame) -> SuffixTree:
     return SuffixTree(map(level, range(MAX_CONTEXT + 1)))
 
 
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An end, then every text's words and end; each one's place in its text; each text's first."""
+    starts, ends, first = word_bounds(data, offsets)
+    tokens = np.append(END_WORD, np.insert(word_hashes(data, starts, ends), first[1:], END_WORD))
+    begin = first + np.arange(len(first)) + 1
+    place = np.arange(len(tokens)) - np.append(0, np.repeat(begin[:-1], np.diff(begin)))
+    return tokens, place, begin
+
+
+def _longer(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Keys of the sequences one token longer than those of ``keys``, by their last token."""
+    return np.append(np.uint64(0), mix(keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:]))
+
+
+class _Filter:
+    """Tells which keys are surely not among the values of a table, in bounded memory."""
+
+    def __init__(self, values: DataFrame) -> None:
+        size = 1 << 15
+        wanted = BITS_PER_KEY * values.count()
+        while size < min(wanted, MOST_BITS):
+            size *= 2
+        place = F.col("value").bitwiseAND(F.lit(size - 1)) + 1
+        rows = values.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+        self.bits = np.zeros(size // 8, dtype=np.uint8)
+        for bucket, bits in rows.toLocalIterator():
+            self.bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(bits, dtype=np.uint8)
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        place = keys & np.uint64(8 * len(self.bits) - 1)
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _counted_sequences(training: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """``value``, ``context``, ``shorter`` and ``n`` of the sequences of ``length`` tokens.
+
+    ``known`` has the sequences one token shorter that occur often enough; a longer one can
+    only do so if both that it holds are among them.  Most candidates are rare, so they are
+    counted by their key alone, and only the others are then read with their parts.
+    """
+    context = training.sparkSession.sparkContext
+    often = context.broadcast(_Filter(known))
+
+    def candidates(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for _, _, data, offsets in text_slices(texts):
+            tokens, place, _ = _tokens(data, offsets)
+            keys = tokens
+            for _ in range(length - 2):
+                keys = _longer(keys, tokens)
+            known = often.value.may_have(keys)
+            at = np.flatnonzero(known[1:] & known[:-1] & (place[1:] >= length - 2)) + 1
+            yield _longer(keys, tokens)[at], keys[at - 1], keys[at]
+
+    def sent(names: list[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(columns[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000].view(np.int64)) for x in columns], names=names)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for own, _, _ in candidates(batch["text"]):
+                values.append(own)
+                counts.append(np.ones(len(own), np.int64))
+                if sum(map(len, values)) > 1_000_000:
+                    yield from sent(["value", "n"], *_merged(values, counts))
+                    values, counts = values[:1], counts[:1]
+        yield from sent(["value", "n"], *_merged(values, counts))
+
+    counted = training.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    counted = stored(counted.where(F.col("n") >= MIN_COUNT), "sequences")
+    chosen = context.broadcast(_Filter(counted))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = np.zeros(1 << 20, dtype=np.uint64)  # keys sent lately, so that few are sent again
+        for batch in batches:
+            for own, before, after in candidates(batch["text"]):
+                place = own & np.uint64(len(done) - 1)
+                at = np.flatnonzero(chosen.value.may_have(own) & (done[place] != own))
+                at = at[np.unique(own[at], return_index=True)[1]]
+                done[place[at]] = own[at]
+                yield from sent(["value", "context", "shorter"], own[at], before[at], after[at])
+
+    split = training.select("text").mapInArrow(parts, "value long, context long, shorter long").dropDuplicates(["value"])
+    return counted.join(split, "value")
+
+
+def word_states(training: DataFrame, counts: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
+    """All words and retained sequences, and the sequences alone.
+
+    ``n`` is how often the corpus has one, ``own`` its count given its context (0 where the
+    shorter context predicts it as well) and ``after`` the sum of ``own`` over the sequences
+    that continue it.  ``own`` is one less than ``n``, which leaves a chance to other words.
+    """
+    known = counts.where(F.col("n") >= MIN_COUNT).select("value", "n", (F.col("n") / F.lit(float(max(total, 1)))).alias("chance"))
+    found = []
+    for length in range(2, CONTEXT_WORDS + 2):
+        rows = _counted_sequences(training, known, length)
+        rows = rows.join(known.select(F.col("value").alias("context"), F.col("n").alias("n_context")), "context")
+        rows = rows.join(known.select(F.col("value").alias("shorter"), "chance"), "shorter")
+        expected = F.col("n_context") * F.col("chance")
+        divergence = 2 * (F.col("n") * F.log(F.col("n") / expected) - F.col("n") + expected)
+        told = (F.col("n") > expected) & (divergence > DIVERGENCE)
+        rows = rows.select(
+            "value",
+            "context",
+            "n",
+            F.when(told, F.col("n") / F.col("n_context")).otherwise(F.col("chance")).alias("chance"),
+            F.when(told, F.col("n") - 1).otherwise(0).alias("own"),
+        )
+        known = stored(rows, "word-states")
+        found.append(known)
+    sequences = found[0]
+    for more in found[1:]:
+        sequences = sequences.unionByName(more)
+    after = sequences.groupBy(F.col("context").alias("value")).agg(F.sum("own").alias("after")).where("after > 0")
+    filled = F.coalesce("after", F.lit(0)).alias("after")
+    sequences = sequences.join(after, "value", "left").select("value", "n", "own", filled).where("own > 0 or after > 0")
+    sequences = stored(sequences, "word-states")
+    words = counts.join(after, "value", "left").select("value", "n", F.lit(0).cast("long").alias("own"), filled)
+    return stored(words.unionByName(sequences), "word-states"), sequences
+
+
+def _found(values: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of ``rows`` for each of ``keys``, zeros where ``values`` lacks it, and which it has."""
+    if not len(values):
+        return np.zeros((len(rows), len(keys)), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(values, keys), len(values) - 1)
+    has = values[at] == keys
+    return rows[:, at] * has, has
+
+
 def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores every row of ``docs`` by the tree and by the word counts of ``training``.
 
@@ -214,62 +355,83 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     everything = _counts(training)
     counts = everything.where("is_word").select("value", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    head = counts.where((F.col("n") >= HEAD_SHARE * total) | (F.col("value") == int(END_WORD.view(np.int64)))).toPandas()
-    head = head.sort_values("value")
-    model = docs.sparkSession.sparkContext.broadcast((fitted_tree(everything.where("not is_word")), head["value"].to_numpy(), head["n"].to_numpy()))
+    states, sequences = word_states(training, counts, total)
+    in_head = (F.col("n") >= HEAD_SHARE * total) | (F.col("value") == int(END_WORD.view(np.int64)))
+    columns = ["value", "n", "own", "after"]
+    head = np.stack([x.to_numpy() for x in states.where(in_head).select(*columns).toArrow().columns])
+    head = head[:, np.argsort(head[0].view(np.uint64))]
+    context = docs.sparkSession.sparkContext
+    common = context.broadcast((head[0].view(np.uint64), head[1:], _Filter(sequences)))
+    spelling = context.broadcast(fitted_tree(everything.where("not is_word")))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, rows, filed = common.value
+        for batch in batches:
+            for start, end, data, offsets in text_slices(batch["text"]):
+                tokens, place, begin = _tokens(data, offsets)
+                text = np.append(0, np.repeat(np.arange(end - start), np.diff(begin)))
+                keys, row_keys = tokens, batch["row_key"].slice(start, end - start).to_numpy()
+                for length in range(1, CONTEXT_WORDS + 2):
+                    if length > 1:
+                        keys = _longer(keys, tokens)
+                        at = np.flatnonzero(filed.may_have(keys) & (place >= length - 2))
+                    else:
+                        at = np.arange(1, len(keys))
+                    at = at[~_found(values, rows[:0], keys[at])[1]]
+                    yield pa.RecordBatch.from_arrays([pa.array(row_keys[text[at]]), pa.array(keys[at].view(np.int64))], names=["row_key", "value"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, values, n = model.value
-        ends = int(n[values == END_WORD.view(np.int64)].sum())
+        values, rows, filed = common.value
+        spelled_share = max(distinct, 1)
         for batch in batches:
             for start, end, data, offsets in text_slices(batch["text"]):
-                starts, stops, first = word_bounds(data, offsets)
-                words = word_hashes(data, starts, stops).view(np.int64)
-                count = np.zeros(len(words), dtype=np.int64)
-                if len(values):
-                    at = np.minimum(np.searchsorted(values, words), len(values) - 1)
-                    count = np.where(values[at] == words, n[at], 0)
-                sums = np.zeros((2, len(count) + 1))
-                np.cumsum([np.log10(count + 1), count > 0], axis=1, out=sums[:, 1:])
-                head_log, head_known = sums[:, first[1:]] - sums[:, first[:-1]]
-                rare = np.concatenate([[0], np.cumsum(count == 0)])[first].astype(np.int32)
-                columns = {
+                value, packed = (batch[name].slice(start, end - start).flatten().to_numpy() for name in ("values", "packed"))
+                n = packed >> 32
+                tail = np.stack([value, n, (packed & 1) * (n - 1), (packed & 0xFFFFFFFF) >> 1])
+                tail = tail[:, np.argsort(tail[0].view(np.uint64))]
+
+                def look(keys: np.ndarray, tail: np.ndarray = tail) -> np.ndarray:
+                    found, has = _found(values, rows, keys)
+                    found[:, ~has] = _found(tail[0].view(np.uint64), tail[1:], keys[~has])[0]
+                    return found
+
+                tokens, place, begin = _tokens(data, offsets)
+                n, _, after = look(tokens)
+                spelled = np.append(0, spelling.value.score(data, offsets))
+                log = np.where(n > 0, np.log10(np.maximum(n, 1) + spelled_share * 10**spelled), np.log10(spelled_share) + spelled)
+                log -= np.log10(total + spelled_share)
+                keys, n_context = tokens, n
+                for length in range(2, CONTEXT_WORDS + 2):
+                    keys = _longer(keys, tokens)
+                    at = np.flatnonzero(filed.may_have(keys) & (place >= length - 2))
+                    at = at[at > 0]
+                    longer = np.zeros((3, len(keys)), dtype=np.int64)
+                    longer[:, at] = look(keys[at])
+                    at = np.flatnonzero((after[:-1] > 0) & (place[1:] >= length - 2)) + 1
+                    own, rest = longer[1, at], n_context[at - 1] - after[at - 1]
+                    smoothed = np.where(own > 0, np.log10(np.maximum(own, 1) + rest * 10 ** log[at]), np.log10(rest) + log[at])
+                    log[at] = smoothed - np.log10(n_context[at - 1])
+                    n_context, after = longer[0], longer[2]
+                per_text = np.add.reduceat(np.stack([log, np.log10(n + 1), n > 0]), begin[:-1], axis=1)
+                size = np.diff(begin)
+                found = {
                     "doc_id": batch["doc_id"].slice(start, end - start),
-                    "text_key": batch["text_key"].slice(start, end - start),
-                    "n_tokens": pa.array(np.diff(first) + 1),
-                    "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(words[count == 0])),
-                    "head_known": pa.array(head_known.astype(np.int64) + (ends > 0)),
-                    "head_log": pa.array(head_log + np.log10(ends + 1)),
-                    "score": pa.array(tree.score(batch["text"].slice(start, end - start))),
+                    "n_tokens": pa.array(size),
+                    "n_known": pa.array(per_text[2].astype(np.int64)),
+                    "train_tokens": pa.array(np.full(len(size), total)),
+                    "base_score": pa.array(per_text[1] - size * np.log10(total + distinct + 1)),
+                    "score": pa.array(per_text[0]),
                 }
-                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    schema = docs.drop("text").schema
-    for name, kind in {"n_tokens": "long", "rare": ArrayType(LongType()), "head_known": "long", "head_log": "double", "score": "double"}.items():
+                yield pa.RecordBatch.from_arrays(list(found.values()), names=list(found))
+
+    # Rows with the same key only share the states that they are given.
+    docs = docs.select("doc_id", "text", F.hash("doc_id", "text").alias("row_key"))
+    wanted = docs.select("row_key", "text").mapInArrow(needed, "row_key int, value long")
+    # Counts of the tail are small: one number holds n, after and whether own is n - 1 or 0.
+    packed = F.shiftleft("n", 32) + 2 * F.col("after") + (F.col("own") > 0).cast("long")
+    tail = wanted.join(states.where(~in_head).select("value", packed.alias("packed")), "value")
+    tail = tail.groupBy("row_key").agg(F.collect_list("value").alias("values"), F.collect_list("packed").alias("packed"))
+    schema = docs.select("doc_id").schema
+    for name, kind in {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}.items():
         schema = schema.add(name, kind)
-    scored = stored(docs.mapInArrow(score, schema), "scores")
-    tail = (
-        scored.select("text_key", F.explode("rare").alias("value"))
-        .join(counts, "value", "left")
-        .groupBy("text_key")
-        .agg(
-            F.count(F.lit(1)).alias("seen"),
-            F.count("n").alias("tail_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("tail_log"),
-        )
-    )
-    # A text that occurs several times has sent its rare words as often.
-    copies = F.coalesce(F.col("seen") / F.size("rare"), F.lit(1.0))
-    log = F.col("head_log") + F.coalesce(F.col("tail_log") / copies, F.lit(0.0))
-    return (
-        scored.join(tail, "text_key", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("head_known") + F.coalesce(F.round(F.col("tail_known") / copies), F.lit(0))).cast("long").alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (log - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-            "score",
-        )
-    )
+    return docs.join(tail, "row_key", "left").select("doc_id", "text", "values", "packed").mapInArrow(score, schema)

@@ -204,6 +204,18 @@ def test_language_scores_tell_texts_of_any_script_from_noise(spark):
         assert score[0] > score[-1] / 3
 
 
+@pytest.mark.parametrize("head_share", [1e-6, 0.05])
+def test_word_sequences_are_learned_whatever_their_share(spark, monkeypatch, head_share):
+    """Made-up texts: a rare pair of words always stands in the same order."""
+    monkeypatch.setattr("salesledger.llm.suffix_tree.HEAD_SHARE", head_share)
+    rows = [(i, " ".join([*_prose(i, 300), "northern", "lights", *_prose(900 + i, 300)])) for i in range(60)]
+    learned = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "northern lights"), (2, "lights northern")], learned.schema)
+    found = {r.doc_id: r for r in language_scores(asked, learned).collect()}
+    assert found[1].base_score == pytest.approx(found[2].base_score)
+    assert found[1].score > found[2].score + 2
+
+
 def test_classifiers_on_held_out_rows(spark, docs, texts, empty):
     """Made-up labels: texts with a certain stem are toxic, texts full of symbols are bad."""
     rows = []
