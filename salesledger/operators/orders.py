@@ -94,3 +94,46 @@ def month_text(index: Column) -> Column:
     year = F.floor(index / 12).cast("int")
     month = (index - year * 12 + 1).cast("int")
     return F.format_string("%04d-%02d", year, month)
+
+
+def revenue_restatements(orders: DataFrame) -> DataFrame:
+    """Orders and revenue of each order month as they were known at the end of each later month.
+
+    A month's end knows an order by its highest revision recorded until then, so a revision may
+    change an order's amount or move it to another order month.  There is one row for every
+    month in which rows of an order month were recorded.  Repeated rows count once.
+    """
+    rows = orders.select(
+        "sales_order_id",
+        C.month_key("modified_date").alias("recorded"),
+        F.struct("revision_number", C.month_key("order_date").alias("month"), "total_due").alias("known"),
+    )
+    # At most one row for each order and recorded month goes on.
+    ends = rows.groupBy("sales_order_id", "recorded").agg(F.max("known").alias("known"))
+    earlier = Window.partitionBy("sales_order_id").orderBy("recorded").rowsBetween(Window.unboundedPreceding, -1)
+    changed = ends.withColumn("before", F.max("known").over(earlier)).where(
+        F.col("before").isNull() | (F.col("known.revision_number") > F.col("before.revision_number"))
+    )
+    arrival = F.struct(F.col("known.month").alias("month"), F.lit(1).alias("orders"), F.col("known.total_due").alias("amount"))
+    removal = F.struct(F.col("before.month").alias("month"), F.lit(-1).alias("orders"), (-F.col("before.total_due")).alias("amount"))
+    steps = changed.select("recorded", F.explode(F.array(arrival, removal)).alias("step")).select("recorded", "step.*")
+    seen = rows.select("recorded", F.col("known.month").alias("month")).distinct().withColumn("seen", F.lit(True))
+    steps = steps.groupBy("month", "recorded").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+    # One row for each pair of months from here on.
+    both = steps.join(seen, ["month", "recorded"], "full").where(F.col("month").isNotNull())
+    until = Window.partitionBy("month").orderBy("recorded")
+    known = both.select(
+        "month",
+        "recorded",
+        "seen",
+        F.sum("orders").over(until).alias("known_orders"),
+        F.coalesce(F.sum("amount").over(until), F.lit(0)).cast("decimal(38,4)").alias("known_amount"),
+    ).where("seen")
+    change = F.col("known_amount") - F.coalesce(F.lag("known_amount").over(until), F.lit(0))
+    return known.select(
+        C.month_key_label("month").alias("order_month"),
+        C.month_key_label("recorded").alias("recorded_month"),
+        F.coalesce("known_orders", F.lit(0)).alias("known_orders"),
+        "known_amount",
+        change.cast("decimal(38,4)").alias("change"),
+    )

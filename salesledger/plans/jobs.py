@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from salesledger.functions.columns import days_before
+from salesledger.operators import baskets, lines, people, surveys
 from salesledger.operators import orders as od
 from salesledger.operators import quality as qa
 from salesledger.plans import customer_reports as cr
+from salesledger.plans import linkage
 from salesledger.plans import sales_reports as sr
 from salesledger.sources import SCHEMAS, Tables, read_table
 from salesledger.sources.schemas import ORDER_COLUMNS, REFERENCE_TABLE_NAMES
-from salesledger.sources.storage import output_path
+from salesledger.sources.storage import ensure_checkpoint_dir, output_path
 from salesledger.sources.versions import append_versions, start_generation, stored_versions
 
 ORDERS_TABLE = "sales_orders"
@@ -105,6 +108,69 @@ def clean_contacts(spark: SparkSession, tables_dir: str, output_dir: str | None
     return spark.read.parquet(target)
 
 
+def sales_line_fact(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every order line with its order, product and cost as of the order date, by order month.
+
+    Lines whose order or product is unknown go to a quarantine with the reason, so the two
+    tables together have as many rows as the input.  Returns the written fact table.
+    """
+    t = Tables(spark, tables_dir)
+    fact = lines.sales_lines(t.salesorderdetail, t.salesorderheader, t.product, t.productcosthistory)
+    target = output_path(spark, "sales_line_fact", output_dir)
+    _overwrite(fact.hint("rebalance", "order_month"), target, "order_month")
+    unmatched = lines.unmatched_lines(t.salesorderdetail, t.salesorderheader, t.product)
+    _overwrite(unmatched, output_path(spark, "sales_line_quarantine", output_dir))
+    return spark.read.schema(fact.schema).parquet(target).select(*fact.columns)
+
+
+def customer_survey_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the survey answers as a typed table keyed by customer id, and unreadable surveys to a quarantine."""
+    individuals = Tables(spark, tables_dir).individual
+    target = output_path(spark, "customer_survey", output_dir)
+    _overwrite(surveys.survey_answers(individuals).repartitionByRange("customer_id").sortWithinPartitions("customer_id"), target)
+    _overwrite(surveys.unreadable_surveys(individuals), output_path(spark, "customer_survey_quarantine", output_dir))
+    return spark.read.parquet(target)
+
+
+def person_master(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one master record per person, and a map from every contact to its person."""
+    t = Tables(spark, tables_dir)
+    mapped = output_path(spark, "person_map", output_dir)
+    _overwrite(people.person_map(t.contact, linkage.contact_duplicate_clusters(spark, tables_dir)), mapped)
+    target = output_path(spark, "person_master", output_dir)
+    _overwrite(people.person_records(t.contact, spark.read.parquet(mapped), t.individual, t.salesorderheader), target)
+    return spark.read.parquet(target)
+
+
+def product_recommendations(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10, test_days: int = 184
+) -> DataFrame:
+    """Write ``k`` products not bought yet for every customer with a purchase, and how good such lists are.
+
+    The quality report repeats the job on the orders up to ``test_days`` before the last one
+    and gives the share of customers who then bought a recommended product, beside the share
+    that a list of best sellers reaches.  Returns the recommendations.
+    """
+    t = Tables(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+
+    def bought(orders: DataFrame) -> DataFrame:
+        return baskets.purchases(t.salesorderdetail, orders, t.product).checkpoint()
+
+    target = output_path(spark, "product_recommendations", output_dir)
+    everything = bought(t.salesorderheader)
+    _overwrite(baskets.recommendations(everything, baskets.similar_products(everything), k), target)
+    split = t.salesorderheader.select(days_before(F.max("order_date"), test_days)).scalar()
+    before, later = (bought(t.salesorderheader.where(x)) for x in (F.col("order_date") < split, F.col("order_date") >= split))
+    lists = {"recommendations": baskets.similar_products(before), "best_sellers": None}
+    hits = [
+        baskets.recommendation_hits(baskets.recommendations(before, similar, k), before, later).select(F.lit(name).alias("list"), "*")
+        for name, similar in lists.items()
+    ]
+    _overwrite(hits[0].unionByName(hits[1]), output_path(spark, "product_recommendation_quality", output_dir))
+    return spark.read.parquet(target)
+
+
 REPORTS = {
     "customer_overview": cr.customer_overview,
     "top_lapsed_customers": cr.top_lapsed_customers,
@@ -141,7 +207,7 @@ def write_all_reports(spark: SparkSession, tables_dir: str, output_dir: str | No
     return result
 
 
-# Child column -> parent table and key, for every reference among the ten tables.
+# Child column -> parent table and key, for every reference among the customer, geography and order tables.
 REFERENCES: tuple[tuple[str, str, str, str], ...] = (
     ("individual", "customer_id", "customer_account", "customer_id"),
     ("customeraddress", "customer_id", "customer_account", "customer_id"),

@@ -70,6 +70,11 @@ def order_arrival_lag(spark: SparkSession, tables_dir: str, late_days: int = 30)
     )
 
 
+def monthly_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each order month as known at the end of each later month, and how it changed."""
+    return od.revenue_restatements(Tables(spark, tables_dir).salesorderheader)
+
+
 def customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: first and last order date, tenure in days and months with orders."""
     orders = Tables(spark, tables_dir).salesorderheader.where(F.col("customer_id").isNotNull())

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten input tables.
+"""Declared schemas of the input tables.
 
 Columns are matched by name and type when a table is read; a file whose
 schema differs from the declaration is rejected rather than coerced.
@@ -85,13 +85,24 @@ _DDL = {
         "sub_total decimal(19,4), tax_amt decimal(19,4), freight decimal(19,4), "
         "total_due decimal(19,4), comment string, modified_date timestamp_ntz"
     ),
+    "salesorderdetail": (
+        "sales_order_detail_id bigint, sales_order_id bigint, product_id bigint, order_qty int, "
+        "line_total decimal(19,4)"
+    ),
+    "product": (
+        "product_id bigint, product_number string, name string, category string, subcategory string, "
+        "list_price decimal(19,4), modified_date timestamp_ntz"
+    ),
+    "productcosthistory": (
+        "product_cost_id bigint, product_id bigint, start_date timestamp_ntz, standard_cost decimal(19,4)"
+    ),
 }
 
 SCHEMAS: dict[str, StructType] = {name: schema_of(ddl) for name, ddl in _DDL.items()}
 
 TABLE_NAMES: tuple[str, ...] = tuple(_DDL)
 
-# The nine customer and geography tables; the order table is the only fact table.
-REFERENCE_TABLE_NAMES: tuple[str, ...] = tuple(n for n in TABLE_NAMES if n != "salesorderheader")
+# The nine customer and geography tables.
+REFERENCE_TABLE_NAMES: tuple[str, ...] = TABLE_NAMES[: TABLE_NAMES.index("salesorderheader")]
 
 ORDER_COLUMNS: tuple[str, ...] = tuple(SCHEMAS["salesorderheader"].fieldNames())

@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, path: str | N
 
 
 class Tables:
-    """The ten input tables of one snapshot, read lazily on first use."""
+    """The input tables of one snapshot, read lazily on first use."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -102,5 +102,17 @@ class Tables:
     def salesorderheader(self) -> DataFrame:
         return self._read("salesorderheader")
 
+    @cached_property
+    def salesorderdetail(self) -> DataFrame:
+        return self._read("salesorderdetail")
+
+    @cached_property
+    def product(self) -> DataFrame:
+        return self._read("product")
+
+    @cached_property
+    def productcosthistory(self) -> DataFrame:
+        return self._read("productcosthistory")
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -20,6 +20,9 @@ INPUT_TABLES = (
     "customeraddress",
     "address",
     "salesorderheader",
+    "salesorderdetail",
+    "product",
+    "productcosthistory",
 )
 
 

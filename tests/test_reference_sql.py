@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from salesledger.plans import customer_reports as cr
-from salesledger.plans import jobs, order_reports, sales_reports
+from salesledger.plans import jobs, line_reports, order_reports, sales_reports
 from salesledger.plans.sql import reference_sql
 from tests.comparison import duckdb_over, multiset_difference, rows_of
 
 QUERIES = {
     name: getattr(module, name)
-    for module in (cr, sales_reports, order_reports, jobs)
+    for module in (cr, sales_reports, order_reports, line_reports, jobs)
     for name in reference_sql()
     if hasattr(module, name)
 }
