@@ -10,8 +10,8 @@ The spelling tree's symbols are bytes and its contexts the last few of them.  It
 that the corpus lacks their chance.  Its contexts need a minimum share of the corpus, so it
 has at most ``MAX_CONTEXT / MIN_SHARE`` states and can be broadcast.
 
-Words and sequences above a minimum share are few by definition and are broadcast too.  The
-long tail stays in a Spark table, and each text is joined with the part of it that it needs.
+The most frequent words and sequences, a bounded number, are broadcast too.  The long tail
+stays in a Spark table, and each text is joined with the part of it that it needs.
 
 For comparison, :func:`language_scores` also gives each text's score under smoothed word
 counts.
@@ -19,11 +19,12 @@ counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.llm.storage import stored
@@ -37,8 +38,8 @@ CONTEXT_WORDS, MIN_COUNT = 2, 20
 DIVERGENCE = 10
 #: Bits for each sequence, and most bits of all, of the filter that spares needless lookups.
 BITS_PER_KEY, MOST_BITS = 16, 1 << 28
-#: The share of all words above which the count of a word or sequence is broadcast.
-HEAD_SHARE = 1e-6
+#: Words and sequences that are broadcast at most, about 40 bytes each; the most frequent ones.
+HEAD_STATES = 1_000_000
 #: The hash that stands for the end of a text.
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 
@@ -334,13 +335,47 @@ def word_states(training: DataFrame, counts: DataFrame, total: int) -> tuple[Dat
     return stored(words.unionByName(sequences), "word-states"), sequences
 
 
-def _found(values: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of ``rows`` for each of ``keys``, zeros where ``values`` lacks it, and which it has."""
-    if not len(values):
-        return np.zeros((len(rows), len(keys)), dtype=np.int64), np.zeros(len(keys), dtype=bool)
-    at = np.minimum(np.searchsorted(values, keys), len(values) - 1)
-    has = values[at] == keys
-    return rows[:, at] * has, has
+class _States:
+    """``n``, ``own`` and ``after`` by the hash of a word or sequence."""
+
+    def __init__(self, values: np.ndarray, rows: np.ndarray) -> None:
+        order = np.argsort(values)
+        # The last row stands for the end of the table and is all zeros.
+        self.values = np.append(values[order], np.uint64(2**64 - 1))
+        self.rows = np.concatenate([rows[order], np.zeros((1, 3), dtype=np.int64)])
+        # Hashes are spread evenly, so their first bits lead to within a few rows.
+        bits = len(values).bit_length()
+        self.shift = np.uint64(64 - bits) if bits else np.uint64(63)
+        prefixes = np.arange(max(2, 1 << bits), dtype=np.uint64) << self.shift
+        self.starts = np.searchsorted(self.values, prefixes).astype(np.int32)
+
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each key, and whether it is the key's own."""
+        at = self.starts[keys >> self.shift]
+        found = self.values[at]
+        behind = np.flatnonzero(found < keys)
+        while len(behind):
+            at[behind] += 1
+            found[behind] = self.values[at[behind]]
+            behind = behind[found[behind] < keys[behind]]
+        return at, found == keys
+
+    def look(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of each key, zeros where the table lacks it, and which it has."""
+        at, has = self.places(keys)
+        return self.rows[np.where(has, at, len(self.values) - 1)].T, has
+
+
+def _frequent(states: DataFrame) -> Column:
+    """Tells the most frequent states, at most ``HEAD_STATES`` besides the end of a text."""
+    step = F.floor(8 * F.log2("n")).alias("step")  # at most 512 of them
+    cut, taken = math.inf, 0
+    for lower, n in sorted(map(tuple, states.groupBy(step).agg(F.count(F.lit(1))).collect()), reverse=True):
+        taken += n
+        if taken > HEAD_STATES:
+            break
+        cut = lower
+    return (F.floor(8 * F.log2("n")) >= F.lit(float(cut))) | (F.col("value") == int(END_WORD.view(np.int64)))
 
 
 def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -356,16 +391,14 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = everything.where("is_word").select("value", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     states, sequences = word_states(training, counts, total)
-    in_head = (F.col("n") >= HEAD_SHARE * total) | (F.col("value") == int(END_WORD.view(np.int64)))
-    columns = ["value", "n", "own", "after"]
-    head = np.stack([x.to_numpy() for x in states.where(in_head).select(*columns).toArrow().columns])
-    head = head[:, np.argsort(head[0].view(np.uint64))]
+    in_head = _frequent(states)
+    value, *head = [x.to_numpy() for x in states.where(in_head).select("value", "n", "own", "after").toArrow().columns]
     context = docs.sparkSession.sparkContext
-    common = context.broadcast((head[0].view(np.uint64), head[1:], _Filter(sequences)))
+    common = context.broadcast((_States(value.view(np.uint64), np.stack(head, axis=1)), _Filter(sequences)))
     spelling = context.broadcast(fitted_tree(everything.where("not is_word")))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, rows, filed = common.value
+        frequent, filed = common.value
         for batch in batches:
             for start, end, data, offsets in text_slices(batch["text"]):
                 tokens, place, begin = _tokens(data, offsets)
@@ -377,22 +410,21 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                         at = np.flatnonzero(filed.may_have(keys) & (place >= length - 2))
                     else:
                         at = np.arange(1, len(keys))
-                    at = at[~_found(values, rows[:0], keys[at])[1]]
+                    at = at[~frequent.places(keys[at])[1]]
                     yield pa.RecordBatch.from_arrays([pa.array(row_keys[text[at]]), pa.array(keys[at].view(np.int64))], names=["row_key", "value"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, rows, filed = common.value
+        frequent, filed = common.value
         spelled_share = max(distinct, 1)
         for batch in batches:
             for start, end, data, offsets in text_slices(batch["text"]):
                 value, packed = (batch[name].slice(start, end - start).flatten().to_numpy() for name in ("values", "packed"))
                 n = packed >> 32
-                tail = np.stack([value, n, (packed & 1) * (n - 1), (packed & 0xFFFFFFFF) >> 1])
-                tail = tail[:, np.argsort(tail[0].view(np.uint64))]
+                tail = _States(value.view(np.uint64), np.stack([n, (packed & 1) * (n - 1), (packed & 0xFFFFFFFF) >> 1], axis=1))
 
-                def look(keys: np.ndarray, tail: np.ndarray = tail) -> np.ndarray:
-                    found, has = _found(values, rows, keys)
-                    found[:, ~has] = _found(tail[0].view(np.uint64), tail[1:], keys[~has])[0]
+                def look(keys: np.ndarray, tail: _States = tail) -> np.ndarray:
+                    found, has = frequent.look(keys)
+                    found[:, ~has] = tail.look(keys[~has])[0]
                     return found
 
                 tokens, place, begin = _tokens(data, offsets)

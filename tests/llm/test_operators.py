@@ -204,10 +204,10 @@ def test_language_scores_tell_texts_of_any_script_from_noise(spark):
         assert score[0] > score[-1] / 3
 
 
-@pytest.mark.parametrize("head_share", [1e-6, 0.05])
-def test_word_sequences_are_learned_whatever_their_share(spark, monkeypatch, head_share):
+@pytest.mark.parametrize("head_states", [1_000_000, 2])
+def test_word_sequences_are_learned_whatever_their_share(spark, monkeypatch, head_states):
     """Made-up texts: a rare pair of words always stands in the same order."""
-    monkeypatch.setattr("salesledger.llm.suffix_tree.HEAD_SHARE", head_share)
+    monkeypatch.setattr("salesledger.llm.suffix_tree.HEAD_STATES", head_states)
     rows = [(i, " ".join([*_prose(i, 300), "northern", "lights", *_prose(900 + i, 300)])) for i in range(60)]
     learned = spark.createDataFrame(rows, "doc_id long, text string")
     asked = spark.createDataFrame([(1, "northern lights"), (2, "lights northern")], learned.schema)
