@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table; :func:`run` writes it and
 gives it to the next stage.  All stages but the last return rows of ``documents``.
+
+A null text counts as empty.  Rows may repeat, have null ids and further columns of any name;
+of repeated rows one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,24 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.llm.decontamination import without_leaks
-from salesledger.llm.membership import rows_without
 from salesledger.llm.mixing import mixed
-from salesledger.llm.near_duplicates import near_duplicate_groups
+from salesledger.llm.near_duplicates import without_near_duplicates
 from salesledger.llm.reports import LANGUAGE_TARGETS, read, tokenizer_path
 from salesledger.llm.storage import shared_path, stored
 from salesledger.llm.token_files import read_documents, write_token_files
-from salesledger.llm.toxicity import CUT, toxicity_scores
+from salesledger.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
-    return toxicity_scores(docs, read(spark, tables_dir, "labels")).where(F.col("_toxicity") < CUT).select(*docs.columns)
+    return without_toxic(docs, read(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    dropped = stored(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"), "duplicates")
-    return rows_without(docs, dropped, "doc_id")
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ window of words and skip the others, so a window still gives the same hash when
 word differs.  Masked hashes of the benchmark are joined with those of the documents, and
 around every hit the two texts are compared word by word: a leak is a stretch in which
 most words agree, or a whole window without a difference.  Items too short for a mask are
-found by the hash of all their words.
+found by the hash of all their words, and items of a few words only where they are a whole
+text, since any text may hold such a phrase.
 
 The benchmark's hashes are broadcast in blocks of proven size, so the documents are never
 shuffled, and a larger benchmark costs more passes rather than more memory.
@@ -18,12 +19,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.llm.membership import rows_without
+from salesledger.llm.membership import rows_without, set_aside
 from salesledger.llm.storage import stored
 
 #: Which positions of a window count; each mask forgives other substitutions.
-MASKS = ("11011001101", "10110110011", "11100101101")
+MASKS = ("11011001101", "10110110011", "11100101101", "10001111110", "10111101001")
 SPAN = len(MASKS[0])
+#: Items of fewer words are found only as whole texts.
+SHORTEST = 4
 #: Masked hashes of the benchmark that are broadcast at once, about 100 bytes each.
 BLOCK_ROWS = 500_000
 
@@ -56,7 +59,10 @@ def _windows(rows: DataFrame, words: str, at: str, lengths: list[int] | None = N
     rows = rows.withColumn(at, F.explode(places))
     hashes = _masked(words, F.col(at))
     if lengths:
-        hashes = F.concat(hashes, F.array(*[_whole(words, F.col(at), length) for length in lengths]))
+        # A short item's words are all of the text; a null matches nothing.
+        fits = [F.lit(True) if length >= SHORTEST else F.size(words) == length for length in lengths]
+        whole = [F.when(fit, _whole(words, F.col(at), length)) for fit, length in zip(fits, lengths, strict=True)]
+        hashes = F.concat(hashes, F.array(*whole))
     return rows.withColumn("masked", F.explode(hashes))
 
 
@@ -68,7 +74,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, ag
     the ``stretch`` words of the item around it (the whole item if it is shorter), at
     least ``agree`` of the words agree, or when as many words as a mask spans agree without
     a gap; ``agreement`` is the share in the stretch in both cases.  An item of fewer words
-    than a mask spans is found where all its words stand in order.  Null or empty texts leak
+    than a mask spans is found where all its words stand in order, and one of fewer than
+    ``SHORTEST`` words only in a text that has no others.  Null or empty texts leak
     nothing.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(
@@ -129,4 +136,5 @@ def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, with their columns."""
     leaks = stored(benchmark_leaks(docs, benchmark).select(F.col("row_key").alias("_row_key")), "leaks")
-    return rows_without(docs.withColumn("_row_key", row_key()), leaks, "_row_key").select(*docs.columns)
+    rows, named = set_aside(docs, "doc_id", "text")
+    return rows_without(rows.withColumn("_row_key", row_key()), leaks, "_row_key").select(*named)

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that share the copies of one line.
+SPREAD = 32
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -40,18 +43,21 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     document, repeated rows included, and comes back once, whatever its ``doc_id`` is; the
     result of an empty table is empty.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     lines = F.split("text", "\n", -1)
-    per_text = docs.select("text_key", F.explode(F.array_distinct(F.transform(lines, line_hash))).alias("line")).where(
+    per_text = docs.select("row_key", F.explode(F.array_distinct(F.transform(lines, line_hash))).alias("line")).where(
         F.col("line.length") >= min_length
     )
     common = per_text.groupBy("line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_documents)
-    found = per_text.join(common, "line", "left_semi").groupBy("text_key").agg(F.collect_set("line").alias("common"))
+    # The copies of a line meet it in several tasks; few lines are common, so it costs little.
+    common = common.select("line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    spread = per_text.withColumn("part", F.pmod("row_key", F.lit(SPREAD)).cast("int"))
+    found = spread.join(common, ["line", "part"], "left_semi").groupBy("row_key").agg(F.collect_set("line").alias("common"))
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains(F.col("common"), line_hash(line)))
     )
     return (
-        docs.join(found, "text_key", "left")
+        docs.join(found, "row_key", "left")
         .withColumn("lines", lines)
         .withColumn("kept", kept)
         .select(

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bits for each key, and most bits of all, which bounds the broadcast to 32 MB.
 BITS_PER_KEY, MOST_BITS = 16, 1 << 28
 
 
+def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``rows`` with numbers for names, except those ``used``, and the columns that give the names back.
+
+    Whatever the columns of ``rows`` are called, they can't clash with a step's own.
+    """
+    names = {c: c if c in used else f"column_{i}_" for i, c in enumerate(rows.columns)}
+    return rows.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), [F.col(n).alias(c) for c, n in names.items()]
+
+
 def marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Adds ``_maybe`` to ``rows``: false only where ``key`` is surely not among ``keys``.
 
@@ -34,11 +43,13 @@ def marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def rows_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is among ``keys``; a null key never is."""
-    return marked(rows, keys, key).where("_maybe").drop("_maybe").join(keys, key, "left_semi").select(*rows.columns)
+    rows, named = set_aside(rows, key)
+    return marked(rows, keys, key).where("_maybe").join(keys, key, "left_semi").select(*named)
 
 
 def rows_without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not among ``keys``, those with a null key included."""
+    rows, named = set_aside(rows, key)
     told = marked(rows, keys, key)
     checked = told.where("_maybe").join(keys, key, "left_anti")
-    return told.where("not _maybe").unionByName(checked).select(*rows.columns)
+    return told.where("not _maybe").unionByName(checked).select(*named)

@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesledger.llm.membership import set_aside
 from salesledger.llm.storage import stored
 
 #: Words are hashed to so many features, which bounds the classifier whatever the vocabulary.
@@ -75,7 +76,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
     )
 
 
-def _rate(steps: list[list[float]], low: float, high: float) -> Column:
+def _rate(steps: list[list[float]], low: float, high: float | None) -> Column:
     """The rate after all ``steps``, from 1, for the posteriors of a row."""
     if not steps:
         return F.lit(1.0)
@@ -101,14 +102,15 @@ def fitted_rates(
     labelled: DataFrame,
     targets: dict[str, float],
     low: float = 0.0,
-    high: float = 4.0,
+    high: float | None = None,
     tolerance: float = 1e-3,
 ) -> DataFrame:
     """Adds ``_tokens``, ``_posterior`` and the fitted ``_rate`` to every row of ``docs``.
 
     ``targets`` gives each domain's share of the tokens.  The total aimed at is the smallest
-    one at which no domain has to be thinned.  Rates stay between ``low`` and ``high``;
-    where these bounds forbid the targets, the totals come as near as they allow.
+    one at which no domain has to be thinned.  Rates stay between ``low`` and ``high``, by
+    default twice what the scarcest domain needs.  Where the bounds or the posteriors forbid
+    the targets, the totals come as near as they allow; :func:`reached_shares` tells how near.
     """
     domains = sorted(targets)
     docs = stored(domain_posteriors(docs, labelled, domains), "posteriors")
@@ -125,6 +127,7 @@ def fitted_rates(
             shares = [targets[d] / sum(targets.values()) for d in domains]
             budget = max(x / share for x, share in zip(totals, shares, strict=True) if share)
             wanted = [budget * share for share in shares]
+            high = high or 2 * max(1.0, *[y / h for y, h in zip(wanted, held, strict=True)])
         step = [(x - y) / h for x, y, h in zip(totals, wanted, held, strict=True)]
         if steps and max(abs(x - y) for x, y in zip(step, steps[-1], strict=True)) < tolerance / 10 or max(map(abs, step)) < tolerance:
             break
@@ -137,9 +140,18 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], seed:
 
     The columns are those of ``docs``.  With ``low=1`` every row stays at least once.
     """
-    rated = fitted_rates(docs, labelled, targets, **bounds)
+    rows, named = set_aside(docs, "doc_id", "text")
+    rated = fitted_rates(rows, labelled, targets, **bounds)
     rated = rated.where(copies(seed) > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies(seed))))
-    return rated.select(*docs.columns)
+    return rated.select(*named)
+
+
+def reached_shares(rated: DataFrame, targets: dict[str, float]) -> dict[str, float]:
+    """The share of the tokens that each domain has at the rates of :func:`fitted_rates`."""
+    tokens = F.col("_tokens") * F.col("_rate")
+    found = rated.agg(*[F.sum(tokens * F.get("_posterior", F.lit(i))) for i in range(len(targets))]).first()
+    total = sum(x or 0.0 for x in found)
+    return {domain: (x or 0.0) / total if total else 0.0 for domain, x in zip(sorted(targets), found, strict=True)}
 
 
 def copies(seed: int) -> Column:

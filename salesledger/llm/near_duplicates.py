@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.llm.membership import rows_with
+from salesledger.llm.membership import rows_with, rows_without, set_aside
 from salesledger.llm.storage import stored
 from salesledger.llm.wordhash import mix, shingle_sets, text_slices, word_bounds, word_hashes
 from salesledger.operators.graph import connected_labels
@@ -206,6 +206,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near-duplicates, and all rows that are in none, with their columns.
+
+    Every row is a document of its own, whether or not its ``doc_id`` is null or repeated.  Of
+    rows repeated with the same id and text one stays.
+    """
+    rows, named = set_aside(docs, "doc_id", "text")
+    keyed = rows.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = stored(near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")), "groups")
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_key"))
+    kept = groups.where("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(kept.where("n > 1").select("_key"), "repeated")
+    if not repeated.isEmpty():
+        single = rows_with(keyed, repeated, "_key").dropDuplicates(["_key"])
+        dropped = dropped.unionByName(repeated)
+        return rows_without(keyed, stored(dropped, "duplicates"), "_key").unionByName(single).select(*named)
+    return rows_without(keyed, stored(dropped, "duplicates"), "_key").select(*named)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``label``, the smallest id reachable, for every linked document."""
     pair = F.xxhash64("a", "b").alias("key")

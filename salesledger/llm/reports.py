@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesledger.llm.decontamination import leak_report
 from salesledger.llm.line_dedup import drop_common_lines
-from salesledger.llm.mixing import copies, fitted_rates
+from salesledger.llm.mixing import copies, fitted_rates, reached_shares
 from salesledger.llm.near_duplicates import near_duplicate_groups
 from salesledger.llm.quality_ranking import CUT as QUALITY_CUT
 from salesledger.llm.quality_ranking import quality_scores
@@ -93,15 +93,18 @@ def token_file_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each document enters the mixture that meets the language targets."""
+    """How often each document enters the mixture that meets the language targets, and the shares reached."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     labelled = docs.select("text", F.col("lang").alias("domain"))
-    return fitted_rates(docs, labelled, LANGUAGE_TARGETS, low=1.0).select(
+    rated = fitted_rates(docs, labelled, LANGUAGE_TARGETS, low=1.0)
+    reached = reached_shares(rated, LANGUAGE_TARGETS)
+    return rated.select(
         "doc_id",
         F.col("_tokens").alias("n_words"),
         *[(F.get("_posterior", F.lit(i)) / 100).alias(f"p_{name}") for i, name in enumerate(sorted(LANGUAGE_TARGETS))],
         F.col("_rate").alias("rate"),
         copies(17).alias("copies"),
+        *[F.lit(share).alias(f"reached_{name}") for name, share in reached.items()],
     )
 
 

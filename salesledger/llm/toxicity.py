@@ -4,7 +4,8 @@ A word's vector is the sum of three hashed embeddings: the word and its first fo
 bytes, so unseen endings of known stems are recognised.  Filters of several widths slide
 over the words, each filter's largest response in the text is kept, and a logistic layer
 turns the responses into a score.  Scores are shifted for each language so that one cut
-serves them all; the language is told from function words in the text itself.
+serves them all; the language is told from function words in the text itself.  Texts without
+any form a group of their own, whose cut is the one that fits all languages together.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from salesledger.llm.membership import set_aside
 from salesledger.llm.wordhash import text_slices, word_bounds, word_hashes
 
 #: Labelled texts of each kind that the model is trained on at most, taken by a hash of their id.
@@ -62,7 +64,7 @@ def _sliced(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         text = np.searchsorted(first, hits, side="right") - 1
         votes = np.zeros((len(first) - 1, len(FUNCTION_WORDS)), dtype=np.int64)
         np.add.at(votes, (text, kinds[at[hits]]), 1)
-        yield _word_ids(data, starts, ends), first, votes.argmax(axis=1)
+        yield _word_ids(data, starts, ends), first, np.where(votes.any(axis=1), votes.argmax(axis=1), len(FUNCTION_WORDS))
 
 
 class ToxicityNetwork:
@@ -74,7 +76,7 @@ class ToxicityNetwork:
         self.filters = {w: draw.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
         self.output = np.full(FILTERS * len(WIDTHS), 0.3, dtype=np.float32)
         self.bias = np.float32(-1)
-        self.shift = np.zeros(len(FUNCTION_WORDS))
+        self.shift = np.zeros(len(FUNCTION_WORDS) + 1)
         if len(np.unique(label)) < 2:
             return
         docs = [ids[a:b] for ids, first, _ in _sliced(texts) for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -84,7 +86,7 @@ class ToxicityNetwork:
                 if len(docs[k]):
                     self._learn(docs[k], label[k], np.float32(0.03 / (1 + i)))
         scores, languages = self.responses(texts)
-        everywhere = self._cut(scores, label)
+        everywhere = self.shift[-1] = self._cut(scores, label)
         for k in range(len(FUNCTION_WORDS)):
             own = languages == k
             enough = min(np.sum(label[own] == 0), np.sum(label[own] == 1)) >= 20
@@ -186,3 +188,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "_toxicity"])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_toxicity", DoubleType())]))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below :data:`CUT`, with their columns."""
+    rows, named = set_aside(docs, "doc_id", "text")
+    return toxicity_scores(rows, labels).where(F.col("_toxicity") < CUT).select(*named)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pytest
 from salesledger.llm.decontamination import leak_report, without_leaks
 from salesledger.llm.line_dedup import drop_common_lines
 from salesledger.llm.membership import rows_with, rows_without
-from salesledger.llm.mixing import fitted_rates, mixed
+from salesledger.llm.mixing import fitted_rates, mixed, reached_shares
 from salesledger.llm.near_duplicates import near_duplicate_groups
 from salesledger.llm.quality_ranking import PairwiseRanking, quality_scores
 from salesledger.llm.quality_rules import binomial_tail, certified_levels
@@ -120,6 +121,32 @@ def test_leaks_are_found_despite_substitutions(spark, docs, texts):
     assert without_leaks(rows, benchmark).count() == len(texts) + 3
 
 
+def test_a_phrase_of_few_words_leaks_only_as_a_whole_text(spark, docs, texts):
+    benchmark = spark.createDataFrame([(1, "A"), (2, "common line"), (3, "one two")], "item_id long, text string")
+    assert {r.doc_id: r["items"] for r in leak_report(docs, benchmark).collect() if r.leaked} == {303: [3], 304: [3]}
+
+
+@pytest.mark.parametrize(("length", "changed"), [(12, 2), (15, 3), (20, 4)])
+def test_most_short_copies_are_found_with_changed_words(spark, length, changed):
+    """All or many ways to change a fifth of the words of made-up items, against counting equal words."""
+    item, draw = _prose(31, length), random.Random(length)
+    ways = list(combinations(range(length), changed))
+    ways = ways if len(ways) < 500 else draw.sample(ways, 500)
+    copies = [(i, " ".join(["before", *["new" if k in way else w for k, w in enumerate(item)], "after"])) for i, way in enumerate(ways)]
+    worse = [(1000 + i, text.replace(item[[k for k in range(length) if k not in ways[i]][3]], "more", 1)) for i, text in copies]
+    rows = spark.createDataFrame(copies + worse, "doc_id long, text string")
+    found = [r.doc_id for r in leak_report(rows, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect() if r.leaked]
+
+    def told(text: str) -> bool:
+        words = text.split()
+        shares = [np.mean([a == b for a, b in zip(words[at:], item, strict=False)]) for at in range(3)]
+        runs = "".join(str(int(a == b)) for a, b in zip(words[1:], item, strict=False))
+        return max(shares) >= 0.8 or "1" * 11 in runs
+
+    assert all(told(text) for i, text in copies + worse if i in found)
+    assert sum(i < 1000 for i in found) >= 0.9 * len([1 for _, text in copies if told(text)])
+
+
 def test_encoding_by_word_gives_the_ids_of_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Made up to hold marks, apostrophes, marker strings and letters that change with case or composition.
@@ -159,6 +186,20 @@ def test_mixture_meets_targets_and_keeps_every_row(spark, empty):
     assert mixed(empty, empty.selectExpr("text", "lang as domain"), targets).count() == 0
 
 
+def test_scarce_domains_reach_large_targets(spark):
+    """Made-up texts of which a tenth are German."""
+    words = {"en": "the and of to", "de": "der die und das"}
+    rows = [(i, f"{words[lang]} {i} " * 20, lang, "x", "y") for i in range(600) for lang in [("en", "de")[i % 10 == 0]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _tokens string, _features string")
+    labelled, targets = docs.selectExpr("text", "lang as domain"), {"en": 0.2, "de": 0.8}
+    reached = reached_shares(fitted_rates(docs.select("doc_id", "text"), labelled, targets, low=1.0), targets)
+    assert abs(reached["de"] - 0.8) < 0.02
+    result = mixed(docs, labelled, targets, low=1.0)
+    assert result.columns == docs.columns and result.select("doc_id").distinct().count() == 600
+    assert abs(result.where("lang = 'de'").count() / result.count() - 0.8) < 0.04
+    assert reached_shares(fitted_rates(docs.select("doc_id", "text"), labelled, targets, low=1.0, high=4.0), targets)["de"] < 0.5
+
+
 def test_text_metrics(texts):
     found = measure(pa.array([t for _, t in texts]))
     for k, (_, text) in enumerate(texts):
@@ -247,6 +288,7 @@ def test_quality_cut_follows_the_share_of_bad_rows(bad):
 
 def test_membership_splits_rows_exactly(spark):
     rows = spark.range(5000).selectExpr("if(id = 0, null, id) as k", "'x' as _range2")
+    rows = rows.selectExpr("*", "1 as _bits", "2 as _range", "3 as _maybe")
     keys = spark.range(0, 9000, 7).selectExpr("id as k")
     assert rows_with(rows, keys, "k").count() == 714
     assert rows_without(rows, keys, "k").count() == 5000 - 714
