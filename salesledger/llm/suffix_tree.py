@@ -230,9 +230,9 @@ def _longer(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 class _Filter:
     """Tells which keys are surely not among the values of a table, in bounded memory."""
 
-    def __init__(self, values: DataFrame) -> None:
+    def __init__(self, values: DataFrame, bits_per_key: int = BITS_PER_KEY) -> None:
         size = 1 << 15
-        wanted = BITS_PER_KEY * values.count()
+        wanted = bits_per_key * values.count()
         while size < min(wanted, MOST_BITS):
             size *= 2
         place = F.col("value").bitwiseAND(F.lit(size - 1)) + 1
@@ -251,52 +251,69 @@ def _counted_sequences(training: DataFrame, known: DataFrame, length: int) -> Da
 
     ``known`` has the sequences one token shorter that occur often enough; a longer one can
     only do so if both that it holds are among them.  Most candidates are rare, so they are
-    counted by their key alone, and only the others are then read with their parts.
+    counted by their key alone.  The others are then read with their parts, and only where
+    the text has the least mark among those that hold the sequence, so about once each.
     """
     context = training.sparkSession.sparkContext
     often = context.broadcast(_Filter(known))
 
-    def candidates(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def candidates(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         for _, _, data, offsets in text_slices(texts):
-            tokens, place, _ = _tokens(data, offsets)
+            tokens, place, begin = _tokens(data, offsets)
+            marks = mix(np.add.reduceat(tokens, begin[:-1])) & np.uint64(0xFFFF)
+            marks = np.append(np.uint64(0), np.repeat(marks, np.diff(begin)))
             keys = tokens
             for _ in range(length - 2):
                 keys = _longer(keys, tokens)
             known = often.value.may_have(keys)
             at = np.flatnonzero(known[1:] & known[:-1] & (place[1:] >= length - 2)) + 1
-            yield _longer(keys, tokens)[at], keys[at - 1], keys[at]
+            yield _longer(keys, tokens)[at], keys[at - 1], keys[at], marks[at]
 
     def sent(names: list[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(columns[0]), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000].view(np.int64)) for x in columns], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            if held:
+                own, marks = (np.concatenate(x) for x in zip(*held, strict=True))
+                order = np.argsort(own)
+                own, marks = own[order], marks[order]
+                first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                yield from sent(["value", "n", "mark"], own[first], np.diff(np.append(first, len(own))), np.minimum.reduceat(marks, first))
+
         for batch in batches:
-            for own, _, _ in candidates(batch["text"]):
-                values.append(own)
-                counts.append(np.ones(len(own), np.int64))
-                if sum(map(len, values)) > 1_000_000:
-                    yield from sent(["value", "n"], *_merged(values, counts))
-                    values, counts = values[:1], counts[:1]
-        yield from sent(["value", "n"], *_merged(values, counts))
-
-    counted = training.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
-    counted = stored(counted.where(F.col("n") >= MIN_COUNT), "sequences")
-    chosen = context.broadcast(_Filter(counted))
+            for own, _, _, marks in candidates(batch["text"]):
+                if len(own):
+                    held.append((own, marks))
+                if sum(len(x) for x, _ in held) > 1_000_000:
+                    yield from counted()
+                    held.clear()
+        yield from counted()
+
+    counted = training.select("text").mapInArrow(count, "value long, n long, mark long")
+    counted = counted.groupBy("value").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).where(F.col("n") >= MIN_COUNT)
+    counted = stored(counted, "sequences")
+    # With the mark mixed into its value, a sequence is found in few texts.
+    marked = counted.select(F.col("value").bitwiseXOR(F.shiftleft("mark", 8)).alias("value"))
+    chosen = context.broadcast((_Filter(counted), _Filter(marked, 4 * BITS_PER_KEY)))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, marked = chosen.value
         done = np.zeros(1 << 20, dtype=np.uint64)  # keys sent lately, so that few are sent again
         for batch in batches:
-            for own, before, after in candidates(batch["text"]):
+            for own, before, after, marks in candidates(batch["text"]):
                 place = own & np.uint64(len(done) - 1)
-                at = np.flatnonzero(chosen.value.may_have(own) & (done[place] != own))
+                fits = marked.may_have(own ^ (marks << np.uint64(8))) & counted.may_have(own)
+                at = np.flatnonzero(fits & (done[place] != own))
                 at = at[np.unique(own[at], return_index=True)[1]]
                 done[place[at]] = own[at]
                 yield from sent(["value", "context", "shorter"], own[at], before[at], after[at])
 
     split = training.select("text").mapInArrow(parts, "value long, context long, shorter long").dropDuplicates(["value"])
-    return counted.join(split, "value")
+    return counted.drop("mark").join(split, "value")
 
 
 def word_states(training: DataFrame, counts: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
