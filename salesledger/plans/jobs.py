@@ -7,14 +7,19 @@ Outputs go under :func:`salesledger.sources.storage.output_root` unless an
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesledger.functions.columns import days_before
-from salesledger.operators import baskets, lines, people, surveys
+from salesledger.operators import baskets, lines, people, retention, surveys
 from salesledger.operators import orders as od
 from salesledger.operators import quality as qa
+from salesledger.operators.customers import activity_cutoff
+from salesledger.operators.snapshots import lapse_snapshots
 from salesledger.plans import customer_reports as cr
 from salesledger.plans import linkage
 from salesledger.plans import sales_reports as sr
@@ -171,6 +176,79 @@ def product_recommendations(
     return spark.read.parquet(target)
 
 
+def lapse_training_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None, days: int = 365) -> DataFrame:
+    """Write what was known of each active customer at every month start, and who then lapsed, by month."""
+    orders = Tables(spark, tables_dir).salesorderheader
+    target = output_path(spark, "lapse_training", output_dir)
+    table = lapse_snapshots(orders, activity_cutoff(orders, days), days)
+    _overwrite(table.hint("rebalance", "snapshot_month"), target, "snapshot_month")
+    return spark.read.schema(table.schema).parquet(target).select(*table.columns)
+
+
+def purge_expired_personal_data(spark: SparkSession, tables_dir: str, output_dir: str | None = None, days: int = 1095) -> DataFrame:
+    """Write the personal tables without the records of customers who last ordered over ``days`` days ago.
+
+    Contacts and addresses go only when expired customers alone use them.  The input stays as it
+    is, and each table is replaced as a whole, so a rerun after a stop leaves all four complete.
+    Returns how many rows were removed for each record.
+    """
+    t = Tables(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    cutoff = t.salesorderheader.select(days_before(F.max("order_date"), days)).scalar()
+    expired = retention.expired_customers(t.salesorderheader, cutoff).checkpoint()
+    removed = {
+        "individual": expired,
+        "customeraddress": expired,
+        "contact": retention.only_used_by(t.individual, expired, "contact_id"),
+        "address": retention.only_used_by(t.customeraddress, expired, "address_id"),
+    }
+    counts = []
+    for name, keys in removed.items():
+        key = keys.columns[0]
+        _overwrite(t.table(name).join(keys, key, "left_anti").select(*t.table(name).columns), output_path(spark, f"retained/{name}", output_dir))
+        rows = t.table(name).join(keys, key, "left_semi").groupBy(F.col(key).alias("record_id")).agg(F.count(F.lit(1)).alias("removed_rows"))
+        counts.append(rows.select(F.lit(name).alias("table_name"), "record_id", "removed_rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+SECRET_SETTING = "spark.salesledger.extract.secret"
+
+
+def shareable_customer_extract(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10, secret: str | None = None
+) -> DataFrame:
+    """Write traits of customers that at least ``k`` of them share, under keys that only a secret explains.
+
+    The secret is the argument, the session setting ``spark.salesledger.extract.secret`` or, when
+    neither is given, a new one that is not kept.  The map from keys to customers and the number
+    of customers withheld go to a folder of their own, which must not be shared.
+    """
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+    whole = F.floor("total_amount").cast("decimal(38,0)")
+    band = F.when(whole >= 1, F.rpad(F.lit("1"), F.length(whole.cast("string")), "0")).otherwise("0").cast("decimal(38,0)")
+    people = cr.customer_overview(spark, tables_dir).select(
+        "customer_id",
+        retention.keyed_hash(F.col("customer_id"), secret).alias("customer_key"),
+        "country",
+        F.rtrim("state").alias("state"),
+        F.year("date_last_order").alias("last_order_year"),
+        band.alias("spend_band"),
+    )
+    ensure_checkpoint_dir(spark)
+    people = people.checkpoint()
+    traits = ["country", "state", "last_order_year", "spend_band"]
+    released = retention.anonymous_traits(people, traits, ["state", "country"], k).checkpoint()
+    target, private = (output_path(spark, f"customer_extract{x}", output_dir) for x in ("", "_private"))
+    # In the order of their keys, rows say nothing about customer ids.
+    _overwrite(released.select("customer_key", *traits).repartitionByRange("customer_key").sortWithinPartitions("customer_key"), target)
+    _overwrite(released.select("customer_key", "customer_id"), f"{private}/keys")
+    counts = people.agg(F.count(F.lit(1)).alias("customers")).select(
+        "customers", (F.col("customers") - released.select(F.count(F.lit(1))).scalar()).alias("withheld")
+    )
+    _overwrite(counts, f"{private}/counts")
+    return spark.read.parquet(target)
+
+
 REPORTS = {
     "customer_overview": cr.customer_overview,
     "top_lapsed_customers": cr.top_lapsed_customers,

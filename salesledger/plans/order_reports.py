@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
 from salesledger.operators import orders as od
+from salesledger.operators import plausibility as pl
 from salesledger.sources import Tables
 
 
@@ -75,6 +76,11 @@ def monthly_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFra
     return od.revenue_restatements(Tables(spark, tables_dir).salesorderheader)
 
 
+def implausible_orders(spark: SparkSession, tables_dir: str, spreads: float = 2.9) -> DataFrame:
+    """Current orders whose amount is almost certainly an entry error, with the usual amount."""
+    return pl.implausible_orders(Tables(spark, tables_dir).salesorderheader, spreads)
+
+
 def customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: first and last order date, tenure in days and months with orders."""
     orders = Tables(spark, tables_dir).salesorderheader.where(F.col("customer_id").isNotNull())
