@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.llm.membership import rows_with, rows_without, set_aside
-from salesledger.llm.storage import stored
+from salesledger.llm.storage import bound_batches, stored
 from salesledger.llm.wordhash import mix, shingle_sets, text_slices, word_bounds, word_hashes
 from salesledger.operators.graph import connected_labels
 
@@ -144,6 +144,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     with equal ``doc_id`` are one document whose texts all count; a row with a null
     ``doc_id`` is linked with nothing and kept.  An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     signed = stored(docs.mapInArrow(_signed(width), schema), "signatures")

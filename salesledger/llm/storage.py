@@ -4,10 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesledger.sources.storage import ensure_checkpoint_dir
 
+#: Bytes of texts that a task hands to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes of Arrow batches, unless the session has a limit of its own.
+
+    Otherwise Spark counts only rows, and 10,000 long texts fill much memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, "0b") == "0b":
+        spark.conf.set(setting, f"{BATCH_BYTES}b")
+
 
 def shared_path(df: DataFrame, name: str) -> str:
     """A new folder for ``name`` under the session's shared checkpoint folder."""

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.llm.storage import stored
+from salesledger.llm.storage import bound_batches, stored
 from salesledger.llm.wordhash import SPACE, mix, text_slices, word_bounds, word_hashes
 
 #: Symbols in the longest context, and the share of all symbols that a context needs.
@@ -404,6 +404,7 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     empty: one end.  Repeated rows all come back; with nothing to learn from, the tree is a
     uniform distribution.
     """
+    bound_batches(docs.sparkSession)
     everything = _counts(training)
     counts = everything.where("is_word").select("value", "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salesledger.llm.storage import bound_batches
+
 BLOCK_IDS = 1 << 16
 #: A chunk is closed by the document that brings it to so many ids.
 CHUNK_IDS = 1 << 19
@@ -170,6 +172,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     the order of their texts; null ids come first.  An empty table gives a dataset without ids.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     chunks = ordered.mapInArrow(_chunks(tokenizer_file, end_id, by_word), CHUNK_SCHEMA)

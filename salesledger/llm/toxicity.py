@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from salesledger.llm.membership import set_aside
+from salesledger.llm.storage import bound_batches
 from salesledger.llm.wordhash import text_slices, word_bounds, word_hashes
 
 #: Labelled texts of each kind that the model is trained on at most, taken by a hash of their id.
@@ -180,6 +181,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of both kinds all scores are equal.  Null texts count as empty; every row comes back
     once with its columns.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(trained_network(docs, labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
