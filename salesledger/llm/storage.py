@@ -18,7 +18,7 @@ def bound_batches(spark: SparkSession) -> None:
     Otherwise Spark counts only rows, and 10,000 long texts fill much memory.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, "0b") == "0b":
+    if spark.conf.get(setting, "1b") == "1b":  # the answer where nobody has set it
         spark.conf.set(setting, f"{BATCH_BYTES}b")
 
 
