@@ -1,8 +1,8 @@
 """Customer operators: current address, order figures, names, profile and segments.
 
 Each function takes and returns lazy DataFrames.  Joins between the growing
-customer tables are shuffle joins on their keys; only the fixed geography
-tables are broadcast, behind a size check.
+customer tables are shuffle joins on their keys; Spark broadcasts the small geography
+tables by their size.
 """
 
 from __future__ import annotations
