@@ -89,40 +89,40 @@ def split_street_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def customer_overview(spark: SparkSession, tables_dir: str, customer_type: str = "I") -> DataFrame:
+def customer_overview(spark: SparkSession, tables_dir: str | Tables, customer_type: str = "I") -> DataFrame:
     """Every customer of the type with contact, current address and order figures, top spenders first."""
-    return profile(Tables(spark, tables_dir), customer_type).orderBy(F.col("total_amount").desc())
+    return profile(Tables.of(spark, tables_dir), customer_type).orderBy(F.col("total_amount").desc())
 
 
 def lapsed_customers(
-    spark: SparkSession, tables_dir: str, customer_type: str = "I", days: int = 365
+    spark: SparkSession, tables_dir: str | Tables, customer_type: str = "I", days: int = 365
 ) -> DataFrame:
     """All customers whose last order is more than ``days`` days before the as-of date."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return cu.lapsed_customers(profile(t, customer_type), cu.activity_cutoff(t.salesorderheader, days))
 
 
-def top_lapsed_customers(spark: SparkSession, tables_dir: str, days: int = 365, n: int = 200) -> DataFrame:
+def top_lapsed_customers(spark: SparkSession, tables_dir: str | Tables, days: int = 365, n: int = 200) -> DataFrame:
     """The ``n`` biggest spenders among the lapsed customers; ties go to the lower id."""
     return lapsed_customers(spark, tables_dir, "I", days).orderBy(
         F.col("total_amount").desc(), F.col("customer_id").asc()
     ).limit(n)
 
 
-def customer_activity(spark: SparkSession, tables_dir: str, days: int = 365, n: int = 500) -> DataFrame:
+def customer_activity(spark: SparkSession, tables_dir: str | Tables, days: int = 365, n: int = 500) -> DataFrame:
     """The ``n`` highest customer ids, each labelled Active or Inactive."""
-    return profile_with_status(Tables(spark, tables_dir), "I", days).orderBy(F.col("customer_id").desc()).limit(n)
+    return profile_with_status(Tables.of(spark, tables_dir), "I", days).orderBy(F.col("customer_id").desc()).limit(n)
 
 
 def _high_value(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | Tables,
     countries: Sequence[str] | None,
     min_spend: float,
     min_orders: int,
     days: int,
 ) -> DataFrame:
-    active = profile_with_status(Tables(spark, tables_dir), "I", days).where(
+    active = profile_with_status(Tables.of(spark, tables_dir), "I", days).where(
         F.col("customer_status") == cu.STATUS_ACTIVE
     )
     chosen = cu.high_value_segment(active, countries, min_spend, min_orders).drop("customer_status")
@@ -131,7 +131,7 @@ def _high_value(
 
 def active_high_value_customers(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | Tables,
     countries: Sequence[str] = HIGH_VALUE_COUNTRIES,
     min_spend: float = 2500,
     min_orders: int = 5,

@@ -264,16 +264,18 @@ REPORTS = {
 def write_all_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the eight reports on one snapshot and write each to its own folder.
 
-    All reports read the same ``tables_dir``.  Each folder is overwritten as
+    The input files are listed once, before the first report, so files that arrive
+    during the run count in none of the reports.  Each folder is overwritten as
     a whole, and Spark's commit protocol publishes it only when complete, so
     a rerun after a stop leaves every folder whole and never doubled.
     Returns the row count of each written report.
     """
     root = output_path(spark, "reports", output_dir)
+    tables = Tables(spark, tables_dir).open([*REFERENCE_TABLE_NAMES, "salesorderheader"])
     counts = []
     for name, report in REPORTS.items():
         target = f"{root}/{name}"
-        _overwrite(report(spark, tables_dir), target)
+        _overwrite(report(spark, tables), target)
         counts.append(
             spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("report_name"), "row_count"

@@ -35,20 +35,20 @@ def _tax_profile(t: Tables) -> DataFrame:
     return tx.country_tax_profile(tx.province_max_tax(t.salestaxrate, t.stateprovince))
 
 
-def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Orders, customers, sales people and revenue per order month and sales region."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return regional_monthly(t.salesorderheader, t.salesterritory)
 
 
-def cumulative_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cumulative_monthly_sales(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Monthly regional sales with each region's running revenue total."""
-    return _cumulative(Tables(spark, tables_dir))
+    return _cumulative(Tables.of(spark, tables_dir))
 
 
-def ranked_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranked_monthly_sales(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Monthly regional sales with running revenue and each month's rank by order count."""
-    return sa.rank_periods(_cumulative(Tables(spark, tables_dir)), by="number_orders")
+    return sa.rank_periods(_cumulative(Tables.of(spark, tables_dir)), by="number_orders")
 
 
 def _with_tax(t: Tables, country: str | None) -> DataFrame:
@@ -69,9 +69,9 @@ def _with_tax(t: Tables, country: str | None) -> DataFrame:
     )
 
 
-def monthly_sales_with_tax(spark: SparkSession, tables_dir: str, country: str = "US") -> DataFrame:
+def monthly_sales_with_tax(spark: SparkSession, tables_dir: str | Tables, country: str = "US") -> DataFrame:
     """One country's monthly regional sales with its tax profile and each month's revenue rank."""
-    return _with_tax(Tables(spark, tables_dir), country)
+    return _with_tax(Tables.of(spark, tables_dir), country)
 
 
 def monthly_sales_with_tax_all_countries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,22 +2,38 @@
 
 Jobs never invent machine-local scratch paths.  Output goes under the folder
 named by the session setting ``spark.salesledger.output.dir`` or, when that
-is unset, under Spark's warehouse directory.  Iterative jobs cut their lineage
+is unset, under Spark's warehouse directory.  On a cluster one of the two must be
+set: Spark's default warehouse is a folder of the machine that started the job.  Iterative jobs cut their lineage
 with reliable checkpoints in the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_SETTING = "spark.salesledger.output.dir"
 
 
+class NoSharedFolder(ValueError):
+    """No folder is set that all machines of the cluster share."""
+
+
+def shared_warehouse(warehouse: str, master: str) -> str:
+    """The warehouse folder, refused when it is Spark's machine-local default and ``master`` a cluster."""
+    default = f"{os.getcwd()}/spark-warehouse"
+    if not master.startswith("local") and re.sub("^file:/+", "/", warehouse).rstrip("/") == default:
+        raise NoSharedFolder(f"set {OUTPUT_DIR_SETTING} or spark.sql.warehouse.dir to a folder that all machines share")
+    return warehouse.rstrip("/")
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs of this library."""
     root = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/salesledger"
+        root = shared_warehouse(spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master) + "/salesledger"
     return root.rstrip("/")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,17 @@ class Tables:
         self.spark = spark
         self.tables_dir = tables_dir
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables: str | Tables) -> Tables:
+        """The tables of a folder, or those given when they are open already."""
+        return tables if isinstance(tables, cls) else cls(spark, tables)
+
+    def open(self, names: Iterable[str]) -> Tables:
+        """List the files of the named tables now, so that all later reads see the same ones."""
+        for name in names:
+            self.table(name)
+        return self
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 

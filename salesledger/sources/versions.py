@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesledger.sources.schemas import schema_of
-from salesledger.sources.writes import read_or_empty
+from salesledger.sources.writes import overwrite_partitions, read_or_empty
 
 GENERATIONS_SCHEMA = schema_of("generation bigint, folder string")
 
@@ -41,13 +41,18 @@ def latest_versions(versions: DataFrame, key: str | list[str], version: str) ->
     return versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def append_versions(changed: DataFrame, path: str) -> None:
+def append_versions(changed: DataFrame, path: str, *partition_by: str) -> None:
     """Add the changed rows, gathered into few files."""
     folder = _generation(changed.sparkSession, path)[1]
-    changed.hint("rebalance").write.mode("append").parquet(f"{path}/{folder}")
+    changed.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(f"{path}/{folder}")
 
 
-def start_generation(rows: DataFrame, path: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions present in ``rows`` in the generation in use; the others stay."""
+    overwrite_partitions(rows, f"{path}/{_generation(rows.sparkSession, path)[1]}", partition_by)
+
+
+def start_generation(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Make ``rows`` the whole content of the table, in a new folder.
 
     Given the table's own latest rows, this folds its versions into one per key.
@@ -55,6 +60,8 @@ def start_generation(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     generation, _ = _generation(spark, path)
     folder = f"versions-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{path}/{folder}")
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
     named = spark.createDataFrame([(generation + 1, folder)], GENERATIONS_SCHEMA)
     named.coalesce(1).write.mode("append").parquet(f"{path}/generations")

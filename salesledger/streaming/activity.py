@@ -10,8 +10,8 @@ cutoff can switch, so each batch reads just those rows of its state.
 
 State lives in two tables under ``state_dir``:
 
-* ``last_orders``: per batch, the customers it changed and their last order date;
-  the row of the latest batch counts.
+* ``last_orders``: per batch, the customers it changed and their last order date,
+  partitioned by the month of that date; the row of the latest batch counts.
 * ``as_of``: the as-of date after each batch, partitioned by batch id.
 
 A batch writes its events first (replacing its own partition of the event
@@ -34,7 +34,7 @@ from salesledger.sources.storage import ensure_checkpoint_dir
 from salesledger.sources.versions import append_versions, latest_versions, start_generation, stored_versions
 from salesledger.sources.writes import overwrite_partitions, read_or_empty
 
-LAST_ORDERS_SCHEMA = schema_of("customer_id bigint, date_last_order timestamp_ntz, batch_id bigint")
+LAST_ORDERS_SCHEMA = schema_of("customer_id bigint, date_last_order timestamp_ntz, batch_id bigint, last_month string")
 AS_OF_SCHEMA = schema_of("as_of timestamp_ntz, batch_id bigint")
 EVENT_SCHEMA = schema_of(
     "customer_id bigint, previous_status string, customer_status string, date_last_order timestamp_ntz, "
@@ -100,7 +100,7 @@ def emit_activity_status_changes(
         # A replayed batch finds its own rows here and must not see them.
         stored = stored_versions(session, last_orders_path, LAST_ORDERS_SCHEMA).where(F.col("batch_id") < batch_id)
         if batch_id and batch_id % fold_every == 0:
-            start_generation(latest_versions(stored, "customer_id", "batch_id"), last_orders_path)
+            start_generation(latest_versions(stored, "customer_id", "batch_id"), last_orders_path, "last_month")
         known = stored.join(arrived, "customer_id", "left_semi")
         prior = latest_versions(known, "customer_id", "batch_id").select(
             "customer_id", F.col("date_last_order").alias("old_last"), F.lit(True).alias("_seen")
@@ -109,11 +109,19 @@ def emit_activity_status_changes(
             "customer_id", "old_last", F.greatest("old_last", "batch_last").alias("new_last"), "_seen"
         )
         # Customers outside the batch switch only from Active to Inactive, when
-        # their unchanged last order falls behind the cutoff's new position.  A last
-        # order date never moves back, so the latest row is among those filtered.
+        # their unchanged last order falls behind the cutoff's new position.  The
+        # months between the cutoffs name the candidates; a last order date never
+        # moves back, so one with any later row is still active.
+        old_month, new_month = C.month_label(old_cutoff), C.month_label(new_cutoff)
+        passed = (
+            stored.where(F.col("last_month").between(old_month, new_month))
+            .where((F.col("date_last_order") >= old_cutoff) & (F.col("date_last_order") < new_cutoff))
+            .groupBy("customer_id")
+            .agg(F.max("date_last_order").alias("date_last_order"))
+        )
+        later = stored.where((F.col("last_month") >= new_month) & (F.col("date_last_order") >= new_cutoff))
         aged = (
-            latest_versions(stored.where(F.col("date_last_order") >= old_cutoff), "customer_id", "batch_id")
-            .where(F.col("date_last_order") < new_cutoff)
+            passed.join(later.join(passed, "customer_id", "left_semi"), "customer_id", "left_anti")
             .join(arrived, "customer_id", "left_anti")
             .select("customer_id", F.col("date_last_order").alias("old_last"), F.col("date_last_order").alias("new_last"))
         )
@@ -133,8 +141,13 @@ def emit_activity_status_changes(
         )
         overwrite_partitions(events, events_path, ["batch_id"])
 
-        changed = ordered.select("customer_id", F.col("new_last").alias("date_last_order"), this.alias("batch_id"))
-        append_versions(changed, last_orders_path)
+        changed = ordered.select(
+            "customer_id",
+            F.col("new_last").alias("date_last_order"),
+            this.alias("batch_id"),
+            C.month_label("new_last").alias("last_month"),
+        )
+        append_versions(changed, last_orders_path, "last_month")
         as_of_row = session.range(1).select(new_as_of_col.alias("as_of"), this.alias("batch_id"))
         overwrite_partitions(as_of_row, as_of_path, ["batch_id"])
         batch.unpersist()

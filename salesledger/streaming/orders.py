@@ -22,7 +22,13 @@ from salesledger.plans import jobs
 from salesledger.sources import SCHEMAS
 from salesledger.sources.schemas import ORDER_COLUMNS, schema_of
 from salesledger.sources.storage import ensure_checkpoint_dir
-from salesledger.sources.versions import append_versions, latest_versions, start_generation, stored_versions
+from salesledger.sources.versions import (
+    append_versions,
+    latest_versions,
+    replace_partitions,
+    start_generation,
+    stored_versions,
+)
 from salesledger.sources.writes import overwrite_partitions, read_or_empty
 
 
@@ -223,6 +229,7 @@ MONTHLY_SCHEMA = schema_of(
     "country_region_code string, region string, number_orders bigint, number_customers bigint, "
     "number_salespersons bigint, total_amount bigint, order_month string"
 )
+_STATE_PARTITIONS = ("order_month", "batch_id")
 _COUNTED = {"number_orders": "sales_order_id", "number_customers": "customer_id", "number_salespersons": "sales_person_id"}
 
 
@@ -232,6 +239,7 @@ def maintain_monthly_sales(
     state_dir: str,
     table_path: str,
     checkpoint_dir: str,
+    fold_every: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the monthly regional sales table exact as order rows arrive.
@@ -242,14 +250,32 @@ def maintain_monthly_sales(
     then recomputed from that state and their result partitions replaced.
     A replayed batch overwrites its own state partitions with the same rows,
     so restarts neither lose nor double anything, and late rows for an old
-    month update that month.
+    month update that month.  Every ``fold_every`` batches the state of all
+    earlier batches becomes one partition per month, which bounds how many a
+    touched month reads.
     """
     spark = orders.sparkSession
     ensure_checkpoint_dir(spark)
     contributions_path, amounts_path = f"{state_dir}/contributions", f"{state_dir}/amounts"
 
+    def fold(session: SparkSession, batch_id: int) -> None:
+        # A replayed batch finds its own rows here and must not fold them.
+        earlier = F.col("batch_id") < batch_id
+        folded = F.lit(batch_id - 1).cast("long").alias("batch_id")
+        counted = stored_versions(session, contributions_path, CONTRIBUTION_SCHEMA).where(earlier).drop("batch_id").distinct()
+        start_generation(counted.select("*", folded), contributions_path, *_STATE_PARTITIONS)
+        summed = (
+            stored_versions(session, amounts_path, AMOUNT_SCHEMA)
+            .where(earlier)
+            .groupBy(*sa.REGION_KEYS, "order_month")
+            .agg(F.sum("amount").cast("decimal(38,4)").alias("amount"))
+        )
+        start_generation(summed.select(*sa.REGION_KEYS, "amount", "order_month", folded), amounts_path, *_STATE_PARTITIONS)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        if batch_id and batch_id % fold_every == 0:
+            fold(session, batch_id)
         rows = sa.orders_in_territories(batch, territories).withColumn("order_month", C.month_label("order_date")).persist()
         counted = F.explode(
             F.array(*[F.struct(F.lit(name).alias("kind"), F.col(col).alias("value")) for name, col in _COUNTED.items()])
@@ -266,8 +292,8 @@ def maintain_monthly_sales(
             .agg(F.sum("total_due").cast("decimal(38,4)").alias("amount"))
             .select(*sa.REGION_KEYS, "amount", "order_month", F.lit(batch_id).cast("long").alias("batch_id"))
         )
-        overwrite_partitions(contributions, contributions_path, ["order_month", "batch_id"])
-        overwrite_partitions(amounts, amounts_path, ["order_month", "batch_id"])
+        replace_partitions(contributions, contributions_path, *_STATE_PARTITIONS)
+        replace_partitions(amounts, amounts_path, *_STATE_PARTITIONS)
 
         # A batch touches at most every calendar month in the data, a bounded set;
         # as literals they prune the state tables to those month partitions.
@@ -283,11 +309,11 @@ def maintain_monthly_sales(
         def in_touched(df: DataFrame) -> DataFrame:
             return df.where(wanted)
 
-        state = in_touched(read_or_empty(session, contributions_path, CONTRIBUTION_SCHEMA))
+        state = in_touched(stored_versions(session, contributions_path, CONTRIBUTION_SCHEMA))
         counts = state.groupBy("order_month", *sa.REGION_KEYS).agg(
             *[F.count_distinct(F.when(F.col("kind") == name, F.col("value"))).alias(name) for name in _COUNTED]
         )
-        sums = in_touched(read_or_empty(session, amounts_path, AMOUNT_SCHEMA)).groupBy(
+        sums = in_touched(stored_versions(session, amounts_path, AMOUNT_SCHEMA)).groupBy(
             "order_month", *sa.REGION_KEYS
         ).agg(C.whole_amount(F.sum("amount")).alias("total_amount"))
         keys = ["order_month", *sa.REGION_KEYS]

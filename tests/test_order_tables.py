@@ -14,6 +14,7 @@ import pytest
 
 from salesledger.plans import jobs
 from salesledger.sources import SCHEMAS
+from salesledger.sources.versions import stored_versions
 from salesledger.streaming import orders as so
 
 LATE_EVENING, NEXT_DAY, FEBRUARY = dt.datetime(2021, 1, 1, 23, 30), dt.datetime(2021, 1, 2), dt.datetime(2021, 2, 1)
@@ -82,7 +83,7 @@ STREAMS = {
     ),
     "monthly sales": (
         lambda s, root, fold: so.maintain_monthly_sales(
-            s, territories(s.sparkSession), f"{root}/state", f"{root}/table", f"{root}/progress"
+            s, territories(s.sparkSession), f"{root}/state", f"{root}/table", f"{root}/progress", fold
         ),
         lambda spark, root: rows_of(so.read_monthly_sales(spark, f"{root}/table")),
         MONTHS,
@@ -131,6 +132,17 @@ def test_replay_restores_a_batch_whose_output_was_lost(spark, scratch_dir, name)
     assert read(spark, scratch_dir) == expected
 
 
+def test_month_reads_few_partitions_after_folds(spark, scratch_dir):
+    start, read, _ = STREAMS["monthly sales"]
+    for order in range(6):
+        deliver(spark, scratch_dir, [(order, 1, FEBRUARY, order % 2, 2, 10)])
+    run(spark, scratch_dir, start, fold_every=2)
+    assert read(spark, scratch_dir) == {("2021-02", "CA", "Canada", 6, 2, 0, 60)}
+    for name, schema in {"contributions": so.CONTRIBUTION_SCHEMA, "amounts": so.AMOUNT_SCHEMA}.items():
+        state = stored_versions(spark, f"{scratch_dir}/state/{name}", schema)
+        assert {r.batch_id for r in state.select("batch_id").distinct().collect()} == {3, 4, 5}
+
+
 def test_valid_rows_and_quarantine(spark, scratch_dir):
     for batch in BATCHES:
         deliver(spark, scratch_dir, batch)

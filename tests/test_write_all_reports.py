@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import shutil
+
+from salesledger.plans import customer_reports as cr
 from salesledger.plans import jobs
+from salesledger.sources import read_table
+from salesledger.sources.schemas import REFERENCE_TABLE_NAMES
 from tests.comparison import multiset_difference, rows_of
 
 
@@ -16,3 +22,21 @@ def test_every_folder_holds_its_report_and_reruns_replace(spark, sf0001, scratch
         written = spark.read.parquet(f"{scratch_dir}/reports/{name}").select(*expected.columns)
         assert first[name] == expected.count()
         assert multiset_difference(rows_of(written.collect()), rows_of(expected.collect())) == ""
+
+
+def test_files_arriving_during_the_run_count_in_no_report(spark, sf0001, scratch_dir, monkeypatch):
+    names = [*REFERENCE_TABLE_NAMES, "salesorderheader"]
+    for name in names:
+        read_table(spark, sf0001, name).coalesce(1).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    orders = f"{scratch_dir}/in/salesorderheader.parquet"
+
+    def delivery(spark, tables):
+        (part,) = glob.glob(f"{orders}/part-*.parquet")
+        shutil.copy(part, f"{orders}/part-later.parquet")
+        return cr.top_lapsed_customers(spark, tables)
+
+    expected = rows_of(jobs.REPORTS["monthly_sales"](spark, sf0001).collect())
+    monkeypatch.setattr(jobs, "REPORTS", {"first": delivery, "monthly_sales": jobs.REPORTS["monthly_sales"]})
+    jobs.write_all_reports(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    written = spark.read.parquet(f"{scratch_dir}/out/reports/monthly_sales")
+    assert multiset_difference(rows_of(written.collect()), expected) == ""
