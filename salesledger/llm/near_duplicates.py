@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.llm.membership import rows_with, rows_without, set_aside
@@ -28,8 +29,8 @@ from salesledger.operators.graph import connected_labels
 
 #: Bands and coordinates in each: at similarity 0.75 a pair misses every band twice in a million.
 BANDS, ROWS = 48, 5
-#: Most members of one side of a comparison inside a task.
-BLOCK = 256
+#: Members and bytes of text that one side of a comparison inside a task is meant to hold.
+BLOCK, BLOCK_BYTES = 256, 16 << 20
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -54,7 +55,7 @@ def circulant_signature(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.nd
 
 
 def _signed(width: int):
-    """For Arrow batches of (doc_id, text): set size, 128-bit digest of the set and the hash of each band."""
+    """For Arrow batches of (doc_id, text): text and set size, 128-bit digest of the set, hash of each band."""
     odd = np.arange(1, 2 * ROWS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +75,13 @@ def _signed(width: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
+                    pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(digest[:, 0]),
                     pa.array(digest[:, 1]),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                names=["doc_id", "n_bytes", "n_shingles", "set_a", "set_b", "bands"],
             )
 
     return sign
@@ -134,6 +136,11 @@ def _links(width: int, percent: int):
     return link
 
 
+def _blocks(members: str, volume: str) -> Column:
+    """Number of blocks for so many members with so many bytes of text."""
+    return F.ceil(F.greatest(F.col(members) / BLOCK, F.col(volume) / BLOCK_BYTES)).cast("int")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -146,19 +153,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+    schema = "doc_id long, n_bytes long, n_shingles long, set_a long, set_b long, bands array<long>"
     signed = stored(docs.mapInArrow(_signed(width), schema), "signatures")
     found = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     sets = found.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     firsts = found.join(sets.select("set_a", "set_b", F.col("first").alias("doc_id")), ["set_a", "set_b", "doc_id"], "left_semi")
     # One shuffle serves the counting of the buckets and the join with them.
-    banded = firsts.select("doc_id", F.explode("bands").alias("bucket")).repartition("bucket")
+    banded = firsts.select("doc_id", "n_bytes", F.explode("bands").alias("bucket")).repartition("bucket")
     buckets = banded.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("center"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members")
+        F.count(F.lit(1)).alias("n"),
+        F.sum("n_bytes").alias("volume"),
+        F.min("doc_id").alias("center"),
+        F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members"),
     )
     # Bands that gather the same members are one bucket.
-    buckets = buckets.where("n > 1").groupBy("n", "center", "members").agg(F.min("bucket").alias("bucket"))
-    members = stored(banded.join(buckets, "bucket").select("doc_id", "bucket", "n", "center"), "buckets")
+    buckets = buckets.where("n > 1").groupBy("n", "volume", "center", "members").agg(F.min("bucket").alias("bucket"))
+    members = stored(banded.join(buckets, "bucket").select("doc_id", "n_bytes", "bucket", "n", "volume", "center"), "buckets")
     texts = stored(rows_with(docs, members.select("doc_id").distinct(), "doc_id"), "members")
 
     def compared(blocks: DataFrame) -> DataFrame:
@@ -166,9 +176,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         keys = [c for c in blocks.columns if c not in ("doc_id", "label", "side")]
         return rows.groupBy(*keys).applyInArrow(_links(width, percent), "a long, b long")
 
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("star") / BLOCK)).cast("long")
-    stars = members.where("doc_id != center").select("doc_id", "center").distinct()
-    stars = stars.join(stars.groupBy("center").agg(F.count(F.lit(1)).alias("star")), "center").withColumn("salt", salt)
+    salt = F.pmod(F.xxhash64("doc_id"), _blocks("star", "star_volume")).cast("long")
+    stars = members.where("doc_id != center").select("doc_id", "n_bytes", "center").distinct()
+    sizes = stars.groupBy("center").agg(F.count(F.lit(1)).alias("star"), F.sum("n_bytes").alias("star_volume"))
+    stars = stars.join(sizes, "center").withColumn("salt", salt)
     centers = stars.select("center", "salt").distinct().select(F.col("center").alias("doc_id"), "center", "salt", F.lit(1).alias("side"))
     stars = stars.select("doc_id", "center", "salt", F.lit(2).alias("side")).unionByName(centers)
     links = stored(compared(stars.withColumn("label", F.col("doc_id"))), "links")
@@ -178,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     told = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     open_buckets = told.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     told = told.join(open_buckets.select("bucket"), "bucket", "left_semi").where("n > 2")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = _blocks("n", "volume")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     told = told.select("doc_id", "label", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     told = told.select(

@@ -14,16 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from salesledger.llm.membership import set_aside
-from salesledger.llm.storage import bound_batches
+from salesledger.llm.storage import bound_batches, stored
 from salesledger.llm.wordhash import text_slices, word_bounds, word_hashes
 
 #: Labelled texts of each kind that the model is trained on at most, taken by a hash of their id.
 MAX_LABELLED = 3_000
+#: Most bytes of text that the labelled texts of each kind have together.
+MAX_LABELLED_BYTES = 128 << 20
 #: A score of at least this much predicts a toxic text.
 CUT = 0.7
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
@@ -163,13 +165,21 @@ class ToxicityNetwork:
 
 
 def trained_network(docs: DataFrame, labels: DataFrame) -> ToxicityNetwork:
-    """Train on a bounded sample of the rows of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks."""
+    """Train on a bounded sample of the rows of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks.
+
+    The sample holds at most :data:`MAX_LABELLED` ids of each kind, and of these as many as
+    have :data:`MAX_LABELLED_BYTES` of text together.
+    """
     samples = []
     for kind in (0, 1):
         known = labels.where(F.col("toxic") == kind).select("doc_id").distinct()
         chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
         samples.append(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("toxic", F.lit(kind)))
-    rows = samples[0].unionByName(samples[1]).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    sample = stored(samples[0].unionByName(samples[1]), "labelled")
+    in_order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(in_order)
+    within = sample.select("doc_id", "toxic", size.alias("size")).where(F.col("size") <= MAX_LABELLED_BYTES)
+    rows = sample.join(F.broadcast(within), ["doc_id", "toxic"], "left_semi").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string())
     return ToxicityNetwork(texts, rows["toxic"].to_numpy())
 

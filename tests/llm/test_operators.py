@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from salesledger.llm import near_duplicates
 from salesledger.llm.decontamination import leak_report, without_leaks
 from salesledger.llm.line_dedup import drop_common_lines
 from salesledger.llm.membership import rows_with, rows_without
@@ -64,7 +65,10 @@ def _low(text: str) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text)
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts, empty):
+@pytest.mark.parametrize(("rows", "size"), [(256, 16 << 20), (3, 16 << 20), (256, 1_500)])
+def test_near_duplicates_equal_all_pairs(docs, texts, empty, monkeypatch, rows, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK", rows)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", size)
     sets = {}
     for i, text in texts:
         words = WORD.findall(_low(text or ""))
