@@ -95,14 +95,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, ag
     blocks = max(1, -(-masks.count() // BLOCK_ROWS))
     windows = _windows(docs.select(row_key(), word_hash_list(F.col("text")).alias("words")), "words", "at", lengths)
     first = F.col("at") - F.col("item_at") + F.col("start")
-    equal = F.size(F.filter("part", lambda word, i: F.get("words", first + i) == word))
-    run = F.slice("words", F.col("at") + 1, SPAN) == F.slice("part", F.col("item_at") - F.col("start") + 1, SPAN)
-    found = [
+    # A hit takes along the words compared, not all of its document: a long text has many hits.
+    hits = [
         windows.join(F.broadcast(masks.where(F.pmod("masked", F.lit(blocks)) == block)), "masked").select(
-            "row_key", "item", (equal / F.size("part")).alias("share"), run.alias("run")
+            "row_key",
+            "item",
+            "part",
+            (F.col("item_at") - F.col("start")).alias("hit_at"),
+            F.least(first, F.lit(0)).alias("missing"),
+            F.slice("words", F.greatest(first, F.lit(0)) + 1, stretch).alias("here"),
         )
         for block in range(blocks)
     ]
+    place = F.col("missing") + F.col("hit_at")
+    equal = F.size(F.filter("part", lambda word, i: F.get("here", F.col("missing") + i) == word))
+    run = F.slice("here", place + 1, SPAN) == F.slice("part", F.col("hit_at") + 1, SPAN)
+    found = [hit.select("row_key", "item", (equal / F.size("part")).alias("share"), run.alias("run")) for hit in hits]
     # The shares are filtered after grouping: as a condition of the join, their lambda
     # would keep the join, and so every window, out of generated code.
     leaks = (F.col("share") >= agree) | F.col("run")

@@ -125,6 +125,14 @@ def test_leaks_are_found_despite_substitutions(spark, docs, texts):
     assert without_leaks(rows, benchmark).count() == len(texts) + 3
 
 
+def test_a_long_text_may_hold_an_item_many_times(spark):
+    """Each of the 45,000 hits takes along a few words, not the 9,000 of the text."""
+    item = " ".join(_prose(78, 30))
+    rows = spark.createDataFrame([(1, f"{item} " * 300), (2, " ".join(_prose(79, 30)))], "doc_id long, text string")
+    found = leak_report(rows, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r["items"], r.agreement) for r in found} == {1: ([7], 1.0), 2: ([], 0.0)}
+
+
 def test_a_phrase_of_few_words_leaks_only_as_a_whole_text(spark, docs, texts):
     benchmark = spark.createDataFrame([(1, "A"), (2, "common line"), (3, "one two")], "item_id long, text string")
     assert {r.doc_id: r["items"] for r in leak_report(docs, benchmark).collect() if r.leaked} == {303: [3], 304: [3]}
