@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesledger.plans import jobs
 from salesledger.sources import SchemaMismatch, read_table
-from salesledger.sources.storage import NoSharedFolder, shared_warehouse
+from salesledger.sources.storage import OUTPUT_DIR_SETTING, NoSharedFolder, output_root, seen_by_tasks, shared_warehouse
 
 
 @pytest.mark.parametrize(
@@ -40,3 +40,15 @@ def test_default_warehouse_is_refused_on_a_cluster():
     assert shared_warehouse("hdfs://store/warehouse/", "yarn") == "hdfs://store/warehouse"
     with pytest.raises(NoSharedFolder, match=r"spark\.salesledger\.output\.dir"):
         shared_warehouse(default, "yarn")
+
+
+def test_default_warehouse_serves_a_cluster_that_shares_it(spark, monkeypatch, scratch_dir):
+    session = spark.newSession()
+    session.conf.unset(OUTPUT_DIR_SETTING)
+    monkeypatch.setattr(session.sparkContext, "master", "spark://host:7077")
+    monkeypatch.chdir(scratch_dir)
+    settings = {"spark.sql.warehouse.dir": f"file:{scratch_dir}/spark-warehouse"}
+    monkeypatch.setattr(type(session.conf), "get", lambda _, key, default=None: settings.get(key, default))
+    assert output_root(session) == f"file:{scratch_dir}/spark-warehouse/salesledger"
+    assert seen_by_tasks(session, scratch_dir)
+    assert os.listdir(f"{scratch_dir}/spark-warehouse") == []
