@@ -21,15 +21,15 @@ def implausible_orders(orders: DataFrame, spreads: float = 2.9) -> DataFrame:
     def middle(column: str) -> Column:
         return F.percentile_approx(column, 0.5, 10_000)
 
-    # Two rows each.
+    # Two rows each, which are broadcast: a shuffle by the flag would give all orders to two tasks.
     medians = amounts.groupBy("online_order_flag").agg(middle("_log").alias("_median"))
-    away = amounts.join(medians, "online_order_flag").withColumn("_away", F.abs(F.col("_log") - F.col("_median")))
+    away = amounts.join(F.broadcast(medians), "online_order_flag").withColumn("_away", F.abs(F.col("_log") - F.col("_median")))
     # The median distance of a normal distribution is 0.6745 standard deviations.
     limits = away.groupBy("online_order_flag").agg(
         F.max("_median").alias("_median"), (F.max("_median") + spreads / 0.6745 * middle("_away")).alias("_limit")
     )
     return (
-        amounts.join(limits, "online_order_flag")
+        amounts.join(F.broadcast(limits), "online_order_flag")
         .where((F.col("_log") > F.col("_limit")) & (F.col("_log") > F.col("_median")))
         .select("sales_order_id", "total_due", F.exp("_median").alias("usual_amount"))
     )

@@ -66,3 +66,9 @@ def test_monthly_sales_reads_only_the_columns_it_needs(spark, sf0001):
     assert set(re.findall(r"(\w+):", order_scan)) == {
         "sales_order_id", "order_date", "customer_id", "sales_person_id", "territory_id", "total_due"
     }
+
+
+def test_limits_of_plausible_amounts_are_broadcast(spark, sf0001):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "SortMergeJoin" not in plan_of(order_reports.implausible_orders(session, sf0001))
