@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from salesledger.plans import customer_reports, order_reports, sales_reports
+from salesledger.plans import customer_reports, line_reports, order_reports, sales_reports
 
 REPORTS = {
     name: fn
@@ -72,3 +72,9 @@ def test_limits_of_plausible_amounts_are_broadcast(spark, sf0001):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "SortMergeJoin" not in plan_of(order_reports.implausible_orders(session, sf0001))
+
+
+def test_cells_of_the_sales_cube_are_counted_without_shuffling_them_by_customer(spark, sf0001):
+    plan = plan_of(line_reports.sales_cube(spark, sf0001))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(customer_id#\d+L?, (cell|time_level)", plan)
