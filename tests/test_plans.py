@@ -78,3 +78,7 @@ def test_cells_of_the_sales_cube_are_counted_without_shuffling_them_by_customer(
     plan = plan_of(line_reports.sales_cube(spark, sf0001))
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", plan)
     assert not re.search(r"hashpartitioning\(customer_id#\d+L?, (cell|time_level)", plan)
+
+
+def test_status_months_are_sorted_in_tasks_that_are_not_merged(spark, sf0001):
+    assert "REPARTITION_BY_NUM" in plan_of(customer_reports.customer_status_history(spark, sf0001))
