@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from salesledger.sources.storage import OUTPUT_DIR_SETTING
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -54,3 +56,15 @@ def odd() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="salesledger-case-", dir="/tmp")
+
+
+@pytest.fixture()
+def cluster(spark, monkeypatch, scratch_dir) -> SparkSession:
+    """The session under a cluster's master address, with only the default warehouse, in ``scratch_dir``, to write to."""
+    settings = {OUTPUT_DIR_SETTING: None, "spark.sql.warehouse.dir": f"file:{scratch_dir}/spark-warehouse"}
+    conf = type(spark.conf)
+    get = conf.get
+    monkeypatch.setattr(conf, "get", lambda self, key, *default: settings[key] if key in settings else get(self, key, *default))
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    monkeypatch.chdir(scratch_dir)
+    return spark
