@@ -13,6 +13,7 @@ from salesledger.plans import jobs
     ("job", "table"),
     [
         (jobs.customer_profile_table, "customer_profile"),
+        (jobs.lapse_training_table, "lapse_training"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
