@@ -14,6 +14,7 @@ from salesledger.plans import jobs
     [
         (jobs.customer_profile_table, "customer_profile"),
         (jobs.lapse_training_table, "lapse_training"),
+        (jobs.invalid_sales_orders, "sales_orders_quarantine"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
