@@ -16,6 +16,7 @@ from salesledger.plans import jobs
         (jobs.lapse_training_table, "lapse_training"),
         (jobs.invalid_sales_orders, "sales_orders_quarantine"),
         (jobs.customer_survey_table, "customer_survey"),
+        (jobs.load_reference_tables, "salesterritory"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
