@@ -17,6 +17,7 @@ from salesledger.plans import jobs
         (jobs.invalid_sales_orders, "sales_orders_quarantine"),
         (jobs.customer_survey_table, "customer_survey"),
         (jobs.load_reference_tables, "salesterritory"),
+        (jobs.load_sales_orders, "sales_orders"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
