@@ -18,6 +18,7 @@ from salesledger.plans import jobs
         (jobs.customer_survey_table, "customer_survey"),
         (jobs.load_reference_tables, "salesterritory"),
         (jobs.load_sales_orders, "sales_orders"),
+        (jobs.person_master, "person_master"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
