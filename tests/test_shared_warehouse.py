@@ -19,6 +19,7 @@ from salesledger.plans import jobs
         (jobs.load_reference_tables, "salesterritory"),
         (jobs.load_sales_orders, "sales_orders"),
         (jobs.person_master, "person_master"),
+        (jobs.product_recommendations, "product_recommendations"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
