@@ -21,6 +21,7 @@ from salesledger.plans import jobs
         (jobs.person_master, "person_master"),
         (jobs.product_recommendations, "product_recommendations"),
         (jobs.sales_line_fact, "sales_line_fact"),
+        (jobs.purge_expired_personal_data, "retained/individual"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
