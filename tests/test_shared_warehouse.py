@@ -22,6 +22,7 @@ from salesledger.plans import jobs
         (jobs.product_recommendations, "product_recommendations"),
         (jobs.sales_line_fact, "sales_line_fact"),
         (jobs.purge_expired_personal_data, "retained/individual"),
+        (jobs.shareable_customer_extract, "customer_extract"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
