@@ -23,6 +23,7 @@ from salesledger.plans import jobs
         (jobs.sales_line_fact, "sales_line_fact"),
         (jobs.purge_expired_personal_data, "retained/individual"),
         (jobs.shareable_customer_extract, "customer_extract"),
+        (jobs.write_all_reports, "reports/monthly_sales"),
     ],
 )
 def test_job_writes_to_the_shared_warehouse(cluster, sf0001, scratch_dir, job, table):
