@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from salesledger.llm.membership import rows_with, rows_without, set_aside
 from salesledger.llm.storage import bound_batches, stored
 from salesledger.llm.wordhash import mix, shingle_sets, text_slices, word_bounds, word_hashes
-from salesledger.operators.graph import connected_labels
 
 #: Bands and coordinates in each: at similarity 0.75 a pair misses every band twice in a million.
 BANDS, ROWS = 48, 5
@@ -106,11 +105,11 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(width: int, percent: int):
-    """For a group of left and right members: links that join members of different groups."""
+    """For left and right members: the labels of groups that a link between two members joins."""
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, groups = table["doc_id"].to_numpy(), table["label"].to_numpy()
+        groups = table["label"].to_numpy()
         side = table["side"].to_numpy()
         sets = list(_sets(pa.concat_arrays(table["text"].chunks), width))
         left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
@@ -127,10 +126,11 @@ def _links(width: int, percent: int):
 
         found = []
         for i, j in zip(*np.nonzero(near), strict=True):
-            a, b = root(int(groups[left[i]])), root(int(groups[right[j]]))
+            ends = int(groups[left[i]]), int(groups[right[j]])
+            a, b = map(root, ends)
             if a != b:
                 group[max(a, b)] = min(a, b)
-                found.append((int(ids[left[i]]), int(ids[right[j]])))
+                found.append(ends)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
     return link
@@ -182,8 +182,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     stars = stars.join(sizes, "center").withColumn("salt", salt)
     centers = stars.select("center", "salt").distinct().select(F.col("center").alias("doc_id"), "center", "salt", F.lit(1).alias("side"))
     stars = stars.select("doc_id", "center", "salt", F.lit(2).alias("side")).unionByName(centers)
-    links = stored(compared(stars.withColumn("label", F.col("doc_id"))), "links")
-    labels = _components(links)
+    labels = linked_labels(stored(compared(stars.withColumn("label", F.col("doc_id"))), "links"))
 
     # Buckets that still hold several groups: every pair of blocks, each in a task of its own.
     told = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
@@ -201,14 +200,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
     )
     more = stored(compared(told), "links")
-    if more.isEmpty():
-        joined = labels
-    else:
-        joined = _components(links.unionByName(more))
-
-    groups = sets.join(joined.withColumnRenamed("doc_id", "first"), "first", "left").select(
+    groups = sets.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("label", "first").alias("component_id")
     )
+    if not more.isEmpty():
+        # These links join whole groups, so only the groups' labels are followed again.
+        merged = linked_labels(more).select(F.col("doc_id").alias("component_id"), "label")
+        groups = groups.join(merged, "component_id", "left").select(
+            "set_a", "set_b", F.coalesce("label", "component_id").alias("component_id")
+        )
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
         signed.select("doc_id", "n_shingles", "set_a", "set_b")
@@ -237,8 +237,20 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     return rows_without(keyed, stored(dropped, "duplicates"), "_key").select(*named)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``label``, the smallest id reachable, for every linked document."""
-    pair = F.xxhash64("a", "b").alias("key")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), pair)
-    return connected_labels(ends).select(F.col("node").alias("doc_id"), "label")
+def linked_labels(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label``, the smallest id reachable over ``links`` (``a``, ``b``), for every linked id.
+
+    In each round an id takes the smallest label among its neighbours and its own, then the
+    label of that label, so long chains shrink by halves.  Rounds end when no label changes.
+    """
+    ways = [F.struct(F.col(x).alias("doc_id"), F.col(y).alias("other")) for x in "ab" for y in "ab"]
+    ways = stored(links.select(F.explode(F.array(*ways)).alias("way")).select("way.*").distinct(), "ways")
+    labels = ways.where("doc_id = other").select("doc_id", F.col("doc_id").alias("label"))
+    while True:
+        near = ways.join(labels.select(F.col("doc_id").alias("other"), "label"), "other")
+        own = F.max(F.when(F.col("doc_id") == F.col("other"), F.col("label")))
+        near = stored(near.groupBy("doc_id").agg(F.min("label").alias("label"), own.alias("previous")), "near-labels")
+        parents = near.select(F.col("doc_id").alias("label"), F.col("label").alias("parent"))
+        labels = stored(near.join(parents, "label").select("doc_id", F.col("parent").alias("label"), "previous"), "labels")
+        if labels.where("label != previous").isEmpty():
+            return labels.select("doc_id", "label")

@@ -18,7 +18,7 @@ from salesledger.llm.decontamination import leak_report, without_leaks
 from salesledger.llm.line_dedup import drop_common_lines
 from salesledger.llm.membership import rows_with, rows_without
 from salesledger.llm.mixing import fitted_rates, mixed, reached_shares
-from salesledger.llm.near_duplicates import near_duplicate_groups
+from salesledger.llm.near_duplicates import linked_labels, near_duplicate_groups
 from salesledger.llm.quality_ranking import PairwiseRanking, quality_scores
 from salesledger.llm.quality_rules import binomial_tail, certified_levels
 from salesledger.llm.sharding import interleaved_shards
@@ -87,6 +87,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty, monkeypatch, rows,
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_labels_follow_links_in_few_jobs(spark):
+    """Spark's driver keeps the plans and tasks of every job, so each round adds to its memory."""
+    chain = [(i + 1, i) if i % 2 else (i, i + 1) for i in range(10, 300)]
+    links = spark.createDataFrame([*chain, (900, 5), (900, 7), (900, 5)], "a long, b long")
+    spark.sparkContext.setJobGroup("labels", "labels of linked ids")
+    labels = linked_labels(links)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("labels"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, labels.collect())) == [(5, 5), (7, 5), *((i, 10) for i in range(10, 301)), (900, 5)]
+    assert 0 < jobs <= 120
+
+
 def test_common_lines_are_dropped(docs, texts, empty):
     def key(line: str) -> str:
         return _low(line.strip(" \t\n\x0b\x0c\r"))
